@@ -8,7 +8,6 @@ which Parquet min/max statistics can use to skip row groups.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -75,6 +74,17 @@ class IdWindow:
         return (c >= F.lit(self.lo_id)) & (c <= F.lit(self.hi_id)) & is_well_formed_id(c)
 
 
+def id_window(lo: datetime, hi: datetime) -> IdWindow:
+    """The closed window ``[lo, hi]`` and its id range: the lower end rounded
+    up and the upper end down to whole seconds, since ids carry whole seconds."""
+    lo, hi = _utc(lo), _utc(hi)
+    lo_s = min(max(-(-epoch_micros(lo) // 1_000_000), 0), _MAX_ID_SECONDS + 1)
+    hi_s = min(epoch_micros(hi) // 1_000_000, _MAX_ID_SECONDS)
+    lo_id = ("%08x" % lo_s) + "0" * 16 if lo_s <= _MAX_ID_SECONDS else "g" * 24
+    hi_id = ("%08x" % hi_s) + "f" * 16 if hi_s >= 0 else ""
+    return IdWindow(lo=lo, hi=hi, lo_id=lo_id, hi_id=hi_id)
+
+
 def window_bounds(as_of: datetime, minutes: float) -> IdWindow:
     """Turn a run instant and a lookback into ``[as_of - minutes, as_of]`` and
     the id range ``lo_id <= _id <= hi_id`` that selects exactly that window.
@@ -83,14 +93,7 @@ def window_bounds(as_of: datetime, minutes: float) -> IdWindow:
     ids carry whole seconds; both ends are included.
     """
     hi = _utc(as_of)
-    lo = hi - timedelta(minutes=minutes)
-    lo_s = math.ceil(lo.timestamp())
-    hi_s = math.floor(hi.timestamp())
-    lo_s = min(max(lo_s, 0), _MAX_ID_SECONDS + 1)
-    hi_s = min(hi_s, _MAX_ID_SECONDS)
-    lo_id = ("%08x" % lo_s) + "0" * 16 if lo_s <= _MAX_ID_SECONDS else "g" * 24
-    hi_id = ("%08x" % hi_s) + "f" * 16 if hi_s >= 0 else ""
-    return IdWindow(lo=lo, hi=hi, lo_id=lo_id, hi_id=hi_id)
+    return id_window(hi - timedelta(minutes=minutes), hi)
 
 
 def epoch_micros(ts: datetime) -> int:

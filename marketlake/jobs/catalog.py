@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from marketlake.jobs import spend
+from marketlake.jobs import documents, matrices, spend
 
 JOBS = {
+    # spend
     "platinum_customers": spend.platinum_customers,
     "platinum_customers_per_product": spend.platinum_customers_per_product,
     "spend_by_user": spend.spend_by_user,
@@ -16,4 +17,37 @@ JOBS = {
     "top_spenders": spend.top_spenders,
     "repoll_inflation": spend.repoll_inflation,
     "orphan_lines": spend.orphan_lines,
+    "approx_spend_quantiles": matrices.approx_spend_quantiles,
+    # matrices and baskets
+    "basket_matrix": matrices.basket_matrix,
+    "user_product_matrix": matrices.user_product_matrix,
+    "basket_line_counts": matrices.basket_line_counts,
+    "user_product_cells": matrices.user_product_cells,
+    "basket_matrix_map": matrices.basket_matrix_map,
+    "user_product_matrix_map": matrices.user_product_matrix_map,
+    "basket_matrix_mean": matrices.basket_matrix_mean,
+    "matrix_slice": matrices.matrix_slice,
+    "windowed_matrices": matrices.windowed_matrices,
+    "product_cooccurrence": matrices.product_cooccurrence,
+    "product_support": matrices.product_support,
+    "basket_association_rules": matrices.basket_association_rules,
+    "user_product_recommendations": matrices.user_product_recommendations,
+    # feed monitoring
+    "hot_key_share": matrices.hot_key_share,
+    "repeated_lines": matrices.repeated_lines,
+    "approx_buyers_per_product": matrices.approx_buyers_per_product,
+    "approx_top_products": matrices.approx_top_products,
+    # documents
+    "id_timestamp": documents.id_timestamp,
+    "malformed_id_quarantine": documents.malformed_id_quarantine,
+    "documents_per_poll": documents.documents_per_poll,
+    "lookback_filter": documents.lookback_filter,
+    "collection_scan": documents.collection_scan,
+    "window_bounds": documents.window_bounds_job,
+    "clean_address": documents.clean_address,
+    "rows_to_documents": documents.rows_to_documents,
+    "latest_user_snapshot": documents.latest_user_snapshot,
+    "latest_product_snapshot": documents.latest_product_snapshot,
+    "price_history": documents.price_history,
+    "window_dropped_lines": documents.window_dropped_lines,
 }
