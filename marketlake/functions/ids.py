@@ -107,3 +107,24 @@ def timestamp_literal(ts: datetime) -> Column:
     """A timestamp literal for ``ts`` (naive means UTC), independent of the
     Python process's local zone."""
     return F.timestamp_micros(F.lit(epoch_micros(ts)))
+
+
+# An ingested object's id suffix packs (body_id, position) into 64 bits:
+# 20 bits of position below 43 bits of body id, so it is unique per object and
+# the same on every run over the same responses.
+POSITION_BITS = 20
+BODY_ID_BITS = 43
+
+
+def object_document_id(fetched_at: Column, body_id: Column, position: Column) -> Column:
+    """Deterministic, time-bearing ``_id`` for the object at ``position`` of
+    response ``body_id``; ids outside the packing range raise an error."""
+    packed = F.shiftleft(body_id.cast("long"), POSITION_BITS) + position.cast("long")
+    fits = (
+        body_id.between(0, 2**BODY_ID_BITS - 1)
+        & position.between(0, 2**POSITION_BITS - 1)
+    )
+    checked = F.when(fits, packed).otherwise(
+        F.raise_error(F.lit("body_id or position outside the document id range"))
+    )
+    return make_document_id(F.unix_seconds(fetched_at), hex16_from_long(checked))
