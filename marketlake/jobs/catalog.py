@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlake.jobs import documents, matrices, spend
+from marketlake.jobs import api, documents, exports, hourly, matrices, spend
 
 JOBS = {
     # spend
@@ -50,4 +50,21 @@ JOBS = {
     "latest_product_snapshot": documents.latest_product_snapshot,
     "price_history": documents.price_history,
     "window_dropped_lines": documents.window_dropped_lines,
+    # API ingest
+    "rest_json_scan": api.rest_json_scan,
+    "api_body_quarantine": api.api_body_quarantine,
+    "api_key_drift": api.api_key_drift,
+    "assign_document_id": api.assign_document_id,
+    "api_ingest": api.api_ingest,
+    # exports
+    "csv_roundtrip": exports.csv_roundtrip,
+    "key_order_export": exports.key_order_export,
+    "load_timestamp": exports.load_timestamp,
+    "jdbc_append": exports.jdbc_append,
+    "jdbc_replace": exports.jdbc_replace,
+    "platinum_table_load": exports.platinum_table_load,
+    # hourly runs
+    "hourly_refresh": hourly.hourly_refresh,
+    "hourly_backfill": hourly.hourly_backfill,
+    "windowed_spend_all_entities": hourly.windowed_spend_all_entities,
 }

@@ -22,6 +22,7 @@ exact decimal arithmetic and are cast to double only for output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,23 +39,23 @@ def _money(c: Column) -> Column:
     return c.cast(MONEY)
 
 
-def user_copies(users: DataFrame) -> DataFrame:
-    """Number of stored documents per non-null ``user_id``."""
+def user_copies(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Number of stored documents per non-null ``user_id`` (and ``by`` keys)."""
     return (
         users.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
+        .groupBy(*by, "user_id")
         .agg(F.count(F.lit(1)).alias("user_docs"))
     )
 
 
-def product_price_sums(products: DataFrame, by_name: bool = False) -> DataFrame:
+def product_price_sums(products: DataFrame, by_name: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Per ``product_id`` (null included, since null matches null) the sum of
     the prices of its stored documents and their number.
 
     With ``by_name`` the sums are per (product_id, product_name), because the
     name of one product may differ between polls; null names are dropped.
     """
-    keys = ["product_id", "product_name"] if by_name else ["product_id"]
+    keys = [*by, "product_id", "product_name"] if by_name else [*by, "product_id"]
     df = products
     if by_name:
         df = df.where(F.col("product_name").isNotNull())
@@ -64,12 +65,12 @@ def product_price_sums(products: DataFrame, by_name: bool = False) -> DataFrame:
     )
 
 
-def line_cells(lines: DataFrame) -> DataFrame:
+def line_cells(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lines with a known user pre-aggregated per (user_id, product_id):
     quantity sum over non-null quantities and the number of lines."""
     return (
         lines.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "product_id")
+        .groupBy(*by, "user_id", "product_id")
         .agg(
             F.sum("quantity").alias("quantity_sum"),
             F.count(F.lit(1)).alias("lines"),
@@ -77,24 +78,32 @@ def line_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def _join_products(cells: DataFrame, prices: DataFrame) -> DataFrame:
-    """Inner join on ``product_id`` where null matches null."""
+def _join_products(cells: DataFrame, prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Inner join on ``product_id`` where null matches null (and on ``by``)."""
     p = prices.withColumnRenamed("product_id", "p_product_id")
-    return cells.join(p, cells["product_id"].eqNullSafe(p["p_product_id"]), "inner").drop(
-        "p_product_id"
-    )
+    for k in by:
+        p = p.withColumnRenamed(k, f"p_{k}")
+    cond = cells["product_id"].eqNullSafe(p["p_product_id"])
+    for k in by:
+        cond = cond & (cells[k] == p[f"p_{k}"])
+    return cells.join(p, cond, "inner").drop("p_product_id", *[f"p_{k}" for k in by])
 
 
-def _spend(lines: DataFrame, users: DataFrame, products: DataFrame, by_name: bool) -> DataFrame:
-    keys = ["user_id", "product_name"] if by_name else ["user_id"]
-    valued = _join_products(line_cells(lines), product_price_sums(products, by_name)).select(
+def _spend(
+    lines: DataFrame, users: DataFrame, products: DataFrame, by_name: bool, by: Sequence[str] = ()
+) -> DataFrame:
+    by = list(by)
+    keys = [*by, "user_id", "product_name"] if by_name else [*by, "user_id"]
+    valued = _join_products(
+        line_cells(lines, by), product_price_sums(products, by_name, by), by
+    ).select(
         *keys,
         # quantity_sum * price_sum is the value of all (line, product doc)
         # pairs of the cell; null when either side has no known value.
         (F.col("quantity_sum").cast("decimal(20,0)") * F.col("price_sum")).alias("v"),
     )
     per_key = valued.groupBy(*keys).agg(_money(F.sum("v")).alias("v"))
-    return per_key.join(user_copies(users), "user_id", "inner").select(
+    return per_key.join(user_copies(users, by), [*by, "user_id"], "inner").select(
         *keys,
         _money(F.coalesce(F.col("v"), F.lit(0)) * F.col("user_docs").cast("decimal(20,0)")).alias(
             "total"
@@ -102,18 +111,23 @@ def _spend(lines: DataFrame, users: DataFrame, products: DataFrame, by_name: boo
     )
 
 
-def spend_by_user_exact(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+def spend_by_user_exact(
+    lines: DataFrame, users: DataFrame, products: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """``user_id, total`` with ``total`` an exact decimal, one row per user that
-    has at least one line joined to a user and a product document."""
-    return _spend(lines, users, products, by_name=False)
+    has at least one line joined to a user and a product document.
+
+    ``by`` names extra keys present on all three inputs (a run instant or a
+    window), so many independent runs are computed in one job."""
+    return _spend(lines, users, products, by_name=False, by=by)
 
 
 def spend_by_user_product_exact(
-    lines: DataFrame, users: DataFrame, products: DataFrame
+    lines: DataFrame, users: DataFrame, products: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """``user_id, product_name, total`` in exact decimal; null names dropped and
     names compared exactly as stored, so ids sharing a name merge."""
-    return _spend(lines, users, products, by_name=True)
+    return _spend(lines, users, products, by_name=True, by=by)
 
 
 def _as_output(df: DataFrame, keys: list[str]) -> DataFrame:
