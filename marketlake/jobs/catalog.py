@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlake.jobs import api, documents, exports, hourly, matrices, spend
+from marketlake.jobs import api, documents, exports, hourly, matrices, spend, tables
 
 JOBS = {
     # spend
@@ -67,4 +67,8 @@ JOBS = {
     "hourly_refresh": hourly.hourly_refresh,
     "hourly_backfill": hourly.hourly_backfill,
     "windowed_spend_all_entities": hourly.windowed_spend_all_entities,
+    # keyed tables and appends
+    "current_users_merge": tables.current_users_merge,
+    "current_products_merge": tables.current_products_merge,
+    "collection_append": tables.collection_append,
 }
