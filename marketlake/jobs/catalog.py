@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlake.jobs import api, documents, exports, hourly, matrices, spend, tables
+from marketlake.jobs import api, documents, exports, hourly, matrices, spend, streams, tables
 
 JOBS = {
     # spend
@@ -71,4 +71,15 @@ JOBS = {
     "current_users_merge": tables.current_users_merge,
     "current_products_merge": tables.current_products_merge,
     "collection_append": tables.collection_append,
+    # streams
+    "stream_ingest": streams.stream_ingest,
+    "stream_hourly_spend": streams.stream_hourly_spend,
+    "stream_hourly_spend_per_product": streams.stream_hourly_spend_per_product,
+    "stream_basket_counts": streams.stream_basket_counts,
+    "stream_user_product_totals": streams.stream_user_product_totals,
+    "stream_dedup_documents": streams.stream_dedup_documents,
+    "stream_late_documents": streams.stream_late_documents,
+    "stream_platinum_running": streams.stream_platinum_running,
+    "stream_window_refresh": streams.stream_window_refresh,
+    "stream_ingest_volume": streams.stream_ingest_volume,
 }
