@@ -237,8 +237,14 @@ def enriched_lines(lines: DataFrame, users: DataFrame, products: DataFrame) -> D
         "product_name",
         "price",
     )
-    l = lines.where(F.col("user_id").isNotNull()).select(
-        F.col("_id").alias("line_doc_id"), "purchase_id", "user_id", "product_id", "quantity"
+    # The output is many times the input (a hot buyer's lines times its
+    # copies times each product's copies), so the lines are first spread
+    # evenly by document id: with broadcast dimension sides the expansion
+    # then runs in every task instead of in the scan's few.
+    l = (
+        lines.where(F.col("user_id").isNotNull())
+        .select(F.col("_id").alias("line_doc_id"), "purchase_id", "user_id", "product_id", "quantity")
+        .repartition("line_doc_id")
     )
     joined = l.join(u, l["user_id"] == u["u_user_id"], "inner").join(
         p, F.col("product_id").eqNullSafe(F.col("p_product_id")), "inner"
