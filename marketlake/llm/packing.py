@@ -23,14 +23,14 @@ from tokenizers import Tokenizer
 
 from marketlake.llm.bpe import PairTable, PieceEncoder
 from marketlake.llm.staging import stage
-from marketlake.llm.words import slices, word_hashes
+from marketlake.llm.words import Words, slices, word_hashes
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 DIMENSIONS = 4
 BITS = 15
-CACHED_WORDS = 300_000
+KNOWN_WORDS = 2_000_000
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
@@ -65,11 +65,10 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def curve_keys(texts: pa.Array) -> np.ndarray:
+def curve_keys(words: Words) -> np.ndarray:
     """Place of every text on the curve; texts without words lie at the centre."""
-    words = word_hashes(texts)
     counts = np.diff(words.offsets)
-    points = np.empty((len(texts), DIMENSIONS))
+    points = np.empty((len(counts), DIMENSIONS))
     for d in range(DIMENSIONS):
         signs = ((words.hashes >> np.uint64(d)) & np.uint64(1)).astype(np.int64) * 2 - 1
         sums = np.concatenate([[0], np.cumsum(signs)])[words.offsets]
@@ -106,37 +105,64 @@ class WordTokenizer:
         self.inner = np.array([vocab[s] for s in byte_symbols()], np.int32)
         self.final = np.array([vocab[s + "</w>"] for s in byte_symbols()], np.int32)
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.plain = regex.compile("[!-~¡-¬®-ÿ]+").fullmatch
-        self.known: dict[bytes, bytes] = {}
+        self.plain = regex.compile("[\n!-~¡-¬®-ÿ]*").fullmatch
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empty the table of known words: sorted hashes, and where their ids lie in ``coded``."""
+        self.hashes = np.empty(0, np.uint64)
+        self.first = np.empty(0, np.int64)
+        self.sizes = np.empty(0, np.int64)
+        self.coded = np.empty(0, np.int32)
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode() for w in words]
-        out = [b""] * len(words)
-        plain = [i for i, t in enumerate(texts) if self.plain(t)]
-        other = set(range(len(words))).difference(plain)
-        for i, coded in zip(other, self.library.encode_batch([texts[i] for i in other], add_special_tokens=False), strict=True):
-            out[i] = np.array(coded.ids, "<i4").tobytes()
-        cut = [self.pieces(texts[i].lower()) for i in plain]
-        pieces = [p.encode() for c in cut for p in c]
-        if pieces:
-            lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-            data = np.frombuffer(b"".join(pieces), np.uint8)
-            ids, last = self.inner[data], np.cumsum(lengths) - 1
-            ids[last] = self.final[data[last]]
-            coded = iter(self.encoder.encode(ids, lengths))
-            for i, c in zip(plain, cut, strict=True):
-                out[i] = b"".join([next(coded) for _ in c])
-        return out
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Token ids of whole texts as little-endian 32-bit integers."""
-        words = [t.split() for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(set().union(*words))
-        self.known.update(zip(new, self.encode_words(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        joined = b"\n".join(words).decode()
+        if not self.plain(joined):
+            texts = joined.split("\n")
+            other = [i for i, t in enumerate(texts) if not self.plain(t)]
+            coded = self.library.encode_batch([texts[i] for i in other], add_special_tokens=False)
+            found = {words[i]: np.array(c.ids, "<i4").tobytes() for i, c in zip(other, coded, strict=True)}
+            rest = [w for w in words if w not in found]
+            found.update(zip(rest, self.encode_words(rest) if rest else [], strict=True))
+            return [found[w] for w in words]
+        lowered = joined.lower().split("\n")
+        cut = {w: self.pieces(w) for w in lowered if not w.isalpha()}
+        pieces = list({w for w in lowered if w not in cut}.union(*cut.values()))
+        data = [p.encode() for p in pieces]
+        lengths = np.fromiter(map(len, data), np.int64, len(data))
+        flat = np.frombuffer(b"".join(data), np.uint8)
+        ids, last = self.inner[flat], np.cumsum(lengths) - 1
+        ids[last] = self.final[flat[last]]
+        known = dict(zip(pieces, self.encoder.encode(ids, lengths), strict=True))
+        known.update({w: b"".join([known[p] for p in c]) for w, c in cut.items()})
+        return [known[w] for w in lowered]
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        coded = self.encode_words(words)
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.first = np.insert(self.first, at, np.cumsum(sizes) - sizes + len(self.coded))
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.coded = np.append(self.coded, np.frombuffer(b"".join(coded), "<i4"))
+
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts one after another, and where each text begins."""
+        hashes, sample, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+        row = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[row] != hashes
+        new |= row == len(self.hashes)
+        if len(self.hashes) + new.sum() > KNOWN_WORDS:
+            self._forget()
+            new[:] = True
+        if new.any():
+            self._learn(hashes[new], words.text(sample[new]))
+            row = np.searchsorted(self.hashes, hashes)
+        row = row[place]
+        sizes = self.sizes[row]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.coded[np.repeat(self.first[row] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, ends[words.offsets]
 
 
 @lru_cache(maxsize=1)
@@ -146,21 +172,23 @@ def _tokenizer(content: str) -> WordTokenizer:
 
 def tokenize(df: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, place on the curve and packed 16- or 32-bit token ids of each text."""
-    small = max(json.loads(tokenizer)["model"]["vocab"].values()) < 1 << 16
+    width = 2 if max(json.loads(tokenizer)["model"]["vocab"].values()) < 1 << 16 else 4
     sent = df.sparkSession.sparkContext.broadcast(tokenizer)
-    end = np.array([END_OF_DOCUMENT], "<i4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _tokenizer(sent.value)
         for batch in batches:
             for start, stop in slices(batch.column(1)):
                 part = batch.slice(start, stop - start)
-                texts = part.column(1).cast(pa.large_string()).fill_null("")
-                ids = [c + end for c in encoder.encode(texts.cast(pa.large_binary()).to_pylist())]
-                if small:
-                    ids = [np.frombuffer(c, "<i4").astype("<u2").tobytes() for c in ids]
+                words = word_hashes(part.column(1))
+                ids, begins = encoder.encode(words)
+                ids = np.insert(ids, begins[1:], END_OF_DOCUMENT).astype(f"<u{width}")
+                offsets = (begins + np.arange(len(begins))) * width
+                packed = pa.Array.from_buffers(
+                    pa.large_binary(), len(part), [None, pa.py_buffer(offsets.astype("<i8")), pa.py_buffer(ids)]
+                )
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(curve_keys(texts)), pa.array(ids, pa.binary()), pa.array([2 if small else 4] * len(ids), pa.int32())],
+                    [part.column(0), pa.array(curve_keys(words)), packed.cast(pa.binary()), pa.array([width] * len(part), pa.int32())],
                     names=["doc_id", "curve", "ids", "id_bytes"],
                 )
 

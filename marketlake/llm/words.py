@@ -27,10 +27,21 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class Words:
-    """Hashes of all words of some rows; row ``i`` owns ``offsets[i]:offsets[i + 1]``."""
+    """Hashes of all words of some rows; row ``i`` owns ``offsets[i]:offsets[i + 1]``.
+
+    ``starts`` are the words' places in ``data``, the bytes of all rows.
+    """
 
     hashes: np.ndarray
     offsets: np.ndarray
+    starts: np.ndarray
+    data: np.ndarray
+
+    def text(self, which: np.ndarray) -> list[bytes]:
+        """The bytes of the given words."""
+        after = np.append(self.starts, len(self.data))[which + 1]
+        raw = self.data.tobytes()
+        return [raw[a:b].rstrip(WHITE_SPACE) for a, b in zip(self.starts[which].tolist(), after.tolist(), strict=True)]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -63,9 +74,10 @@ def word_hashes(column: pa.Array, lower: bool = True) -> Words:
     column = column.cast(pa.large_string()).fill_null("")
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     first, last = int(bounds[0]), int(bounds[-1])
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[first:last]
+    none = Words(np.empty(0, np.uint64), np.zeros(len(column) + 1, np.int64), np.empty(0, np.int64), data)
     if first == last:
-        return Words(np.empty(0, np.uint64), np.zeros(len(column) + 1, np.int64))
-    data = np.frombuffer(column.buffers()[2], np.uint8)[first:last]
+        return none
     rows = bounds - first
     inside = _IS_WORD[data]
     begins = inside.copy()
@@ -74,7 +86,7 @@ def word_hashes(column: pa.Array, lower: bool = True) -> Words:
     begins[heads] = inside[heads]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return Words(np.empty(0, np.uint64), np.zeros(len(column) + 1, np.int64))
+        return none
     place = np.arange(len(data), dtype=np.int64)
     lengths = np.diff(np.append(starts, len(data)))
     lead = int(starts[0])
@@ -84,7 +96,7 @@ def word_hashes(column: pa.Array, lower: bool = True) -> Words:
     values[lead:] *= powers[place[lead:]]
     values[~inside] = 0
     hashes = mix(np.add.reduceat(values, starts))
-    return Words(hashes, np.searchsorted(starts, rows).astype(np.int64))
+    return Words(hashes, np.searchsorted(starts, rows).astype(np.int64), starts, data)
 
 
 def shingle_hashes(words: np.ndarray, size: int = 5) -> np.ndarray:
