@@ -1,16 +1,16 @@
 """Language-model scores of documents by deleted interpolation.
 
-A text is a chain of words and an end mark. A word's probability mixes its
-relative frequency with its spelling, and the spelling mixes maximum-likelihood
-estimates of orders 0 to 4 over 64 symbols. The mixture weights depend on how
-often the longest context occurred and come from expectation-maximisation on
-the counts of documents kept out of the estimates. So unknown words get
-sensible scores too.
-
-The spelling model has 64**4 cells whatever the size of the corpus, so every
-task holds it whole. The word counts grow with the corpus and are never
-gathered in one place: each task knows the most frequent words, and a join
-counts all others.
+A text is a chain of words and an end mark. The probability of a word mixes
+three estimates: how often it follows the word before it, how often it occurs
+at all, and an equal share for every word. The mixture weights depend on how
+often the word before it occurred, and are learned by expectation-maximisation
+on documents whose counts are deleted from the estimates.
+
+Pairs are counted between word classes: each of the most frequent words is a
+class of its own, all others form one. That bounds the pair table whatever the
+size of the corpus, so every task holds it. The word counts grow with the
+corpus and are never gathered in one place: each task knows the most frequent
+words, and a join counts all others.
 """
 
 from __future__ import annotations
@@ -24,274 +24,215 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.staging import stage
-from marketlake.llm.words import WHITE_SPACE, slices, word_hashes
+from marketlake.llm.words import Words, slices, word_hashes
 
-SYMBOLS = 64
-START, GAP, OTHER = 0, 1, 2
-ORDER = 4
-CELLS = SYMBOLS**ORDER
-EM_ROUNDS = 30
+CLASSES = 512
+REST, END = 0, 1
+EM_ROUNDS = 40
 FREQUENT_WORDS = 1 << 20
 HELD_WORDS = 1 << 20
+#: Occurrences up to which rare words are told apart when the weights are learned.
+LEVELS = 64
 SMOOTHING = 0.5
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[list(WHITE_SPACE)] = True
 
+def _sum_by_key(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[heads], np.add.reduceat(counts, heads) if len(heads) else counts
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of all texts with A-Z lower-cased, and where each text begins."""
-    column = texts.cast(pa.large_string()).fill_null("")
-    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-    return _LOWER[data], bounds[:-1] - bounds[0]
 
+def _texts_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Words]]:
+    for batch in batches:
+        parts = batch.column(1).to_numpy(zero_copy_only=False)
+        for part in np.unique(parts):
+            column = batch.column(0).filter(pa.array(parts == part))
+            for start, stop in slices(column):
+                yield int(part), word_hashes(column.slice(start, stop - start))
 
-def spell(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Spell every word of ``texts``: its symbols and a closing gap.
 
-    Returns the model cell of each symbol (three symbols before it in the word,
-    and itself), the bytes spelled (-1 for a gap), and where each word begins.
-    """
-    data, begins = text_bytes(texts)
-    inside = ~_SPACE[data]
-    start = inside.copy()
-    start[1:] &= ~inside[:-1]
-    begins = begins[begins < len(data)]
-    start[begins] = inside[begins]
-    word = (np.cumsum(start) - 1)[inside]
-    lengths = np.bincount(word, minlength=int(start.sum())) + 1
-    ends = np.cumsum(lengths)
-    stream = np.full(int(ends[-1]) if len(ends) else 0, -1, np.int16)
-    letters = np.ones(len(stream), bool)
-    letters[ends - 1] = False
-    stream[letters] = data[inside]
-    coded = np.append(symbols, GAP).astype(np.int32)[stream]
-    starts = ends - lengths
-    cells = coded.copy()
-    for back in range(1, ORDER):
-        earlier = np.zeros(len(coded), np.int32)
-        earlier[back:] = coded[:-back]
-        for place in range(back):
-            earlier[(starts + place)[place < lengths]] = START
-        cells += earlier * np.int32(SYMBOLS**back)
-    return cells, stream, starts
-
-
-def byte_symbols(df: DataFrame) -> np.ndarray:
-    """Symbol of every byte: the most frequent bytes of ``text`` get one of their own."""
+def _emit(keys: np.ndarray, part: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(keys), 1 << 17):
+        some = keys[at : at + (1 << 17)].astype(np.int64)
+        columns = [some, np.full(len(some), part), counts[at : at + (1 << 17)].astype(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "part", "n"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
-        for batch in batches:
-            for start, stop in slices(batch.column(0)):
-                total += np.bincount(text_bytes(batch.column(0).slice(start, stop - start))[0], minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["byte", "n"])
 
-    found = df.select("text").mapInArrow(run, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n"))
-    counts = {r.byte: r.n for r in found.collect()}
-    ranked = sorted((b for b in range(256) if not _SPACE[b] and counts.get(b)), key=lambda b: (-counts[b], b))
-    symbols = np.full(256, OTHER, np.int64)
-    symbols[ranked[: SYMBOLS - 3]] = np.arange(3, 3 + len(ranked[: SYMBOLS - 3]))
-    return symbols
+def _by_part(counts: DataFrame) -> DataFrame:
+    """Occurrences of each ``key`` in the estimates (``n0``) and in the tuning texts (``n1``)."""
+    return counts.groupBy("key").agg(
+        *[F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0)).alias(f"n{part}") for part in (0, 1)]
+    )
 
 
-def _sum_by_key(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[heads], np.add.reduceat(counts, heads) if len(heads) else counts
+def count_words(df: DataFrame) -> DataFrame:
+    """Counts of every word of ``df`` (``text``, ``part``) by the hash of the word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[list] = [[], []]
+        for part, words in _texts_by_part(batches):
+            found[part].append(np.unique(words.hashes.view(np.int64), return_counts=True))
+            if sum(len(w[0]) for w in found[part]) > 2 * HELD_WORDS:
+                found[part] = [_sum_by_key(found[part])]
+                if len(found[part][0][0]) > HELD_WORDS:
+                    yield from _emit(found[part][0][0], part, found[part][0][1])
+                    found[part] = []
+        for part in (0, 1):
+            if found[part]:
+                keys, counts = _sum_by_key(found[part])
+                yield from _emit(keys, part, counts)
+
+    return _by_part(df.select("text", "part").mapInArrow(run, "key long, part long, n long"))
 
 
-def count_corpus(df: DataFrame, symbols: np.ndarray) -> DataFrame:
-    """Counts over ``df`` (``text``, ``part``): words, model cells and rare bytes.
+def class_pairs(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of every token and of the one before it; each text closes with an end token.
 
-    ``part`` is 0 for documents of the estimates and 1 for those that tune the
-    mixture. Columns are ``kind`` (word, end, cell or byte), ``key`` and the
-    number of occurrences by part, ``n0`` and ``n1``.
+    ``frequent`` holds the sorted hashes of the words with a class of their own.
     """
-    names = ["kind", "key", "part", "n"]
+    keys = words.hashes.view(np.int64)
+    at = np.searchsorted(frequent, keys)
+    own = np.append(frequent, 0)[at] == keys
+    own &= at < len(frequent)
+    tokens = np.insert(np.where(own, at + 2, REST), words.offsets[1:], END)
+    return np.append(END, tokens[:-1])[: len(tokens)], tokens
 
-    def emit(kind: str, keys: np.ndarray, part: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(keys), 1 << 17):
-            some = keys[at : at + (1 << 17)].astype(np.int64)
-            columns = [[kind] * len(some), some, np.full(len(some), part), counts[at : at + (1 << 17)].astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+def count_pairs(df: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """Pairs of classes in the estimates and in the tuning texts, as a bounded dense table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros((2, CELLS), np.int32)
-        rare, texts_seen = np.zeros((2, 256), np.int64), np.zeros(2, np.int64)
-        words: list[list] = [[], []]
-        for batch in batches:
-            parts = batch.column(1).to_numpy(zero_copy_only=False)
-            for part in np.unique(parts):
-                column = batch.column(0).filter(pa.array(parts == part))
-                texts_seen[part] += len(column)
-                for start, stop in slices(column):
-                    texts = column.slice(start, stop - start)
-                    words[part].append(np.unique(word_hashes(texts).hashes.view(np.int64), return_counts=True))
-                    found, stream, _ = spell(texts, symbols)
-                    cell, n = np.unique(found, return_counts=True)
-                    cells[part, cell] += n.astype(np.int32)
-                    letters = stream[stream >= 0]
-                    rare[part] += np.bincount(letters[symbols[letters] == OTHER], minlength=256)
-                    if sum(len(w[0]) for w in words[part]) > 2 * HELD_WORDS:
-                        words[part] = [_sum_by_key(words[part])]
-                        if len(words[part][0][0]) > HELD_WORDS:
-                            yield from emit("word", words[part][0][0], part, words[part][0][1])
-                            words[part] = []
+        pairs = np.zeros((2, CLASSES * CLASSES), np.int64)
+        for part, words in _texts_by_part(batches):
+            before, token = class_pairs(words, frequent)
+            pairs[part] += np.bincount(before * CLASSES + token, minlength=CLASSES * CLASSES)
         for part in (0, 1):
-            if words[part]:
-                keys, counts = _sum_by_key(words[part])
-                yield from emit("word", keys, part, counts)
-            yield from emit("end", np.zeros(1), part, texts_seen[part : part + 1])
-            for kind, counts in (("cell", cells[part]), ("byte", rare[part])):
-                yield from emit(kind, np.flatnonzero(counts), part, counts[counts > 0])
+            yield from _emit(np.flatnonzero(pairs[part]), part, pairs[part][pairs[part] > 0])
+
+    found = _by_part(df.select("text", "part").mapInArrow(run, "key long, part long, n long")).toArrow()
+    pairs = np.zeros((2, CLASSES * CLASSES), np.int64)
+    for part in (0, 1):
+        pairs[part, found["key"].to_numpy()] = found[f"n{part}"].to_numpy()
+    return pairs.reshape(2, CLASSES, CLASSES)
+
 
-    counts = df.select("text", F.col("part").cast("long")).mapInArrow(run, "kind string, key long, part long, n long")
-    by_part = [F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0)).alias(f"n{part}") for part in (0, 1)]
-    return counts.groupBy("kind", "key").agg(*by_part)
+def context_levels(pairs: np.ndarray) -> np.ndarray:
+    """Frequency bucket of every context: the bit length of its number of occurrences."""
+    return np.ceil(np.log2(pairs.sum(axis=1) + 1)).astype(np.int64)
 
 
-def estimates(counts: np.ndarray) -> list[np.ndarray]:
-    """Maximum-likelihood estimates by order, each shaped to broadcast over all cells.
+def mixture_weights(pairs: np.ndarray, tuning: np.ndarray, rare: np.ndarray, rare_tuning: np.ndarray, distinct: int) -> np.ndarray:
+    """Weights by context bucket of the pair, word and equal-share estimates.
 
-    An unseen context has estimate 0 for every symbol.
+    ``pairs`` gives the estimates and ``tuning`` the deleted counts. ``rare``
+    holds the occurrences of rare words by level in the estimates, and
+    ``rare_tuning`` how many tuning tokens fall on each level.
     """
-    out = [np.full((1, 1, 1, SYMBOLS), 1 / SYMBOLS, np.float32)]
-    grid = counts.reshape((SYMBOLS,) * ORDER)
-    for order in range(1, ORDER + 1):
-        kept = grid.sum(axis=tuple(range(ORDER - order)), keepdims=True) if order < ORDER else grid
-        total = kept.sum(axis=-1, keepdims=True)
-        out.append((kept / np.maximum(total, 1)).astype(np.float32))
-    return out
-
-
-def context_classes(counts: np.ndarray) -> np.ndarray:
-    """Class of every longest context: the bit length of its number of occurrences."""
-    totals = counts.reshape(-1, SYMBOLS).sum(axis=1)
-    return np.ceil(np.log2(totals + 1)).astype(np.int64)
-
-
-def mixture_weights(counts: np.ndarray, tuning: np.ndarray) -> np.ndarray:
-    """Weights by context class and order that make the ``tuning`` counts most likely."""
-    cells = np.flatnonzero(tuning)
-    n = tuning[cells].astype(np.float64)
-    at = np.unravel_index(cells, (SYMBOLS,) * ORDER)
-    likelihood = np.stack([e[tuple(i if s > 1 else 0 for i, s in zip(at, e.shape, strict=True))] for e in estimates(counts)])
-    classes = context_classes(counts)[cells // SYMBOLS]
-    weights = np.full((64, ORDER + 1), 1 / (ORDER + 1))
+    following = pairs / np.maximum(pairs.sum(axis=1, keepdims=True), 1)
+    single = pairs.sum(axis=0) / max(pairs.sum(), 1)
+    before, token = np.nonzero(tuning)
+    n = tuning[before, token].astype(np.float64)
+    estimates = np.stack([following[before, token], single[token], np.full(len(n), 1 / (distinct + 1))])
+    rest = token == REST
+    share = rare / max(pairs[:, REST].sum(), 1)
+    spread = rare_tuning / max(rare_tuning.sum(), 1)
+    inside = estimates[:, rest]
+    levels = np.stack([np.outer(inside[0], share), np.outer(inside[1], share), np.outer(inside[2], np.ones(len(share)))])
+    estimates = np.concatenate([estimates[:, ~rest], levels.reshape(3, -1)], axis=1)
+    bucket = context_levels(pairs)[before]
+    bucket = np.concatenate([bucket[~rest], np.repeat(bucket[rest], len(share))])
+    n = np.concatenate([n[~rest], np.outer(n[rest], spread).ravel()])
+    weights = np.full((64, 3), 1 / 3)
     for _ in range(EM_ROUNDS):
-        share = weights[classes].T * likelihood
-        share *= n / share.sum(axis=0)
-        # One observation per order keeps the weights of unused classes even.
-        mass = np.stack([np.bincount(classes, weights=s, minlength=64) for s in share], axis=1) + 1
+        parts = weights[bucket].T * estimates
+        parts *= n / parts.sum(axis=0)
+        # One made-up token per estimate keeps the weights of unused buckets even.
+        mass = np.stack([np.bincount(bucket, weights=p, minlength=64) for p in parts], axis=1) + 1 / 3
         weights = mass / mass.sum(axis=1, keepdims=True)
     return weights
 
 
-def log_probabilities(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Base-10 logarithm of the mixed probability of every cell."""
-    mixed = weights[context_classes(counts)].astype(np.float32).reshape((SYMBOLS,) * (ORDER - 1) + (1, ORDER + 1))
-    total = np.zeros((SYMBOLS,) * ORDER, np.float32)
-    for order, estimate in enumerate(estimates(counts)):
-        total += mixed[..., order] * estimate
-    # Contexts never seen give weight to estimates of 0; what is left is shared evenly.
-    total += np.maximum(0, 1 - total.sum(axis=-1, keepdims=True)) / SYMBOLS
-    return np.log10(total).reshape(-1)
-
-
-def train(counts: DataFrame, symbols: np.ndarray) -> dict:
-    """Everything a task needs to score texts, from the table of :func:`count_corpus`.
-
-    Its size is bounded: the cells of the spelling model and at most
-    ``FREQUENT_WORDS`` words, those above a common number of occurrences.
-    """
-    n = (F.col("n0") + F.col("n1")).alias("n")
-    words = counts.where(F.col("kind") == "word")
-    totals = counts.where(F.col("kind").isin("word", "end")).agg(
-        F.coalesce(F.sum(n), F.lit(0)).alias("tokens"),
-        F.count(F.when(n > 0, 1)).alias("distinct"),
-        F.coalesce(F.sum("n1"), F.lit(0)).alias("tuning"),
-        F.coalesce(F.sum(F.when(F.col("n0") == 0, F.col("n1"))), F.lit(0)).alias("unseen"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "end", n)), F.lit(0)).alias("ends"),
-    ).first()
-    model = counts.where(F.col("kind").isin("cell", "byte")).select("kind", "key", "n0", "n1").toArrow()
-    cells, rare = np.zeros((2, CELLS), np.int32), np.full(256, SMOOTHING)
-    kind, key, n0, n1 = (c.to_numpy() for c in model.columns)
-    own = kind == "cell"
-    cells[0, key[own]], cells[1, key[own]] = n0[own], n1[own]
-    rare[key[~own]] += (n0 + n1)[~own]
-    spelling = log_probabilities(cells[0] + cells[1], mixture_weights(cells[0], cells[1]))
-    # A byte without a symbol of its own is told apart by its share of such bytes.
-    other = np.append(np.where(symbols == OTHER, np.log10(rare / rare[symbols == OTHER].sum()), 0), 0)
-    sizes = words.groupBy(F.least(n, F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).toPandas()
-    fits = sizes["n"][sizes["count"].cumsum() <= FREQUENT_WORDS]
-    frequent = words.where(n >= int(fits.min() if len(fits) else 1 << 62)).select("key", n).toArrow()
-    keys, known = (c.to_numpy() for c in frequent.columns)
-    order = np.argsort(keys)
+def _most_frequent(words: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and counts of the words above a common count, at most ``limit`` of them."""
+    n = F.col("n0") + F.col("n1")
+    sizes = words.groupBy(F.least(n, F.lit(1_000_000)).alias("n")).count().orderBy(F.desc("n")).toPandas()
+    fits = sizes["n"][sizes["count"].cumsum() <= limit]
+    found = words.where(n >= int(fits.min() if len(fits) else 1 << 62)).select("key", n.alias("n")).toArrow()
+    order = np.argsort(found["key"].to_numpy())
+    return found["key"].to_numpy()[order], found["n"].to_numpy()[order]
+
+
+def train(df: DataFrame, words: DataFrame) -> dict:
+    """Everything a task needs to score texts; its size does not grow with the corpus."""
+    classes, _ = _most_frequent(words, CLASSES - 2)
+    estimates, tuning = count_pairs(df, classes)
+    rest = words.where(~F.col("key").isin(classes.tolist())) if len(classes) else words
+    levels = rest.groupBy(F.least("n0", F.lit(LEVELS)).alias("level")).agg(F.avg("n0").alias("n"), F.sum("n1").alias("tuning")).toPandas()
+    distinct = words.where("n0 + n1 > 0").count() + int(estimates.sum() + tuning.sum() > 0)
+    weights = mixture_weights(estimates, tuning, levels["n"].to_numpy(float), levels["tuning"].to_numpy(float), distinct)
+    pairs = estimates + tuning
+    known, counts = _most_frequent(words, FREQUENT_WORDS)
+    tokens = int(pairs.sum())
+    by_context = weights[context_levels(pairs)]
+    following = pairs / np.maximum(pairs.sum(axis=1, keepdims=True), 1)
+    # A context that never occurred says nothing of what follows: its weight goes to the equal share.
+    by_context[pairs.sum(axis=1) == 0] = [0, 0, 1]
+    single = pairs.sum(axis=0) / max(tokens, 1)
+    equal = by_context[:, 2] / (distinct + 1)
     return {
-        "symbols": symbols,
-        "spelling": spelling,
-        "other": other.astype(np.float32),
-        "words": keys[order],
-        "counts": known[order],
-        "tokens": totals.tokens,
-        "distinct": totals.distinct,
-        "ends": totals.ends,
-        # Share of word tokens that the estimates did not know, never quite 0 or 1.
-        "unseen": (totals.unseen + SMOOTHING) / (totals.tuning + 2 * SMOOTHING),
+        "classes": classes,
+        "mixed": np.log10(by_context[:, :1] * following + by_context[:, 1:2] * single + equal[:, None]),
+        # A rare word with c occurrences after context h has probability c * slope[h] + equal[h].
+        "slope": by_context[:, 0] * following[:, REST] / max(pairs[:, REST].sum(), 1) + by_context[:, 1] / max(tokens, 1),
+        "equal": equal,
+        "words": known,
+        "counts": counts,
+        "tokens": tokens,
+        "distinct": distinct,
+        "ends": int(pairs[:, END].sum()),
     }
 
 
-def word_scores(model: dict, count: np.ndarray, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mixed and add-half scores of words, given their counts and spelling scores."""
-    share = (1 - model["unseen"]) * count / max(model["tokens"], 1)
-    mixed = np.log10(share + model["unseen"] * 10.0 ** np.maximum(spelled, -290))
-    unseen = np.log10(model["unseen"]) + spelled
-    plain = np.log10((count + SMOOTHING) / (model["tokens"] + SMOOTHING * (model["distinct"] + 1)))
-    return np.where(count > 0, mixed, unseen), plain
-
-
 def _local_scores(df: DataFrame, model: dict) -> DataFrame:
     """Scores from the words that the tasks know, and the other words for a join."""
     sent = df.sparkSession.sparkContext.broadcast(model)
-    schema = "row long, doc_id long, n_tokens long, n_known long, base double, mixed double, words array<long>, spelled array<float>"
+    schema = "row long, doc_id long, n_tokens long, n_known long, base double, mixed double, words array<long>, before array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, row = sent.value, TaskContext.get().partitionId() << 40
-        ends = np.array([model["ends"]])
-        end_mixed, end_plain = (float(s[0]) for s in word_scores(model, ends, np.log10([1 / SYMBOLS])))
+        smooth = model["tokens"] + SMOOTHING * (model["distinct"] + 1)
         for batch in batches:
             for start, stop in slices(batch.column(1)):
-                texts = batch.column(1).slice(start, stop - start)
-                words = word_hashes(texts)
-                keys = words.hashes.view(np.int64)
-                cells, stream, starts = spell(texts, model["symbols"])
-                letters = model["spelling"][cells] + model["other"][stream]
-                spelled = np.add.reduceat(letters, starts) if len(starts) else np.empty(0, np.float32)
-                at = np.minimum(np.searchsorted(model["words"], keys), max(len(model["words"]) - 1, 0))
-                known = model["words"][at] == keys if len(model["words"]) else np.zeros(len(keys), bool)
-                count = model["counts"][at[known]]
+                words = word_hashes(batch.column(1).slice(start, stop - start))
+                texts = stop - start
+                before, token = class_pairs(words, model["classes"])
+                ends = words.offsets[1:] + np.arange(texts)
+                keys = np.insert(words.hashes.view(np.int64), words.offsets[1:], 0)
+                at = np.searchsorted(model["words"], keys)
+                count = np.append(model["counts"], 0)[at]
+                known = (np.append(model["words"], 0)[at] == keys) & (at < len(model["words"]))
+                count[ends], known[ends] = model["ends"], True
                 sums = np.zeros((3, len(keys) + 1))
-                sums[1, 1:][known], sums[2, 1:][known] = word_scores(model, count, spelled[known].astype(np.float64))
-                sums[0, 1:] = known
-                n, mixed, plain = np.diff(np.cumsum(sums, axis=1)[:, words.offsets], axis=1)
-                rest = pa.array(np.concatenate([[0], np.cumsum(~known)])[words.offsets].astype(np.int32))
+                sums[0, 1:] = known & (count > 0)
+                sums[1, 1:] = np.where(known, np.log10((count + SMOOTHING) / smooth), 0)
+                rare = np.log10(count * model["slope"][before] + model["equal"][before])
+                sums[2, 1:] = np.where(known, np.where(token == REST, rare, model["mixed"][before, token]), 0)
+                bounds = np.append(0, ends + 1)
+                n, plain, mixed = np.diff(np.cumsum(sums, axis=1)[:, bounds], axis=1)
+                rest = pa.array(np.append(0, np.cumsum(~known))[bounds].astype(np.int32))
                 columns = [
-                    pa.array(np.arange(row, row + len(texts))),
-                    batch.column(0).slice(start, stop - start),
-                    pa.array(np.diff(words.offsets) + 1),
-                    pa.array(n.astype(np.int64) + (model["ends"] > 0)),
-                    pa.array(plain + end_plain),
-                    pa.array(mixed + end_mixed),
+                    pa.array(np.arange(row, row + texts)),
+                    batch.column(0).slice(start, texts),
+                    pa.array(np.diff(bounds)),
+                    pa.array(n.astype(np.int64)),
+                    pa.array(plain),
+                    pa.array(mixed),
                     pa.ListArray.from_arrays(rest, pa.array(keys[~known])),
-                    pa.ListArray.from_arrays(rest, pa.array(spelled[~known].astype(np.float32))),
+                    pa.ListArray.from_arrays(rest, pa.array(before[~known].astype(np.int32))),
                 ]
-                row += len(texts)
+                row += texts
                 yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
 
     return df.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
@@ -305,23 +246,24 @@ def score(df: DataFrame, training: Column, tuning: Column) -> DataFrame:
     those where ``tuning`` holds too. Returns ``doc_id``, ``n_tokens`` (words
     and the end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (add-half word frequencies) and ``score`` (the mixture).
-    Null and blank texts consist of the end alone. Repeated rows are scored and
-    counted as often as they occur; an empty table gives no rows.
+    Both scores treat all words unseen in training as one more word. Null and
+    blank texts consist of the end alone. Repeated rows are scored and counted
+    as often as they occur; an empty table gives no rows.
     """
     trained = df.where(training).select("text", F.when(tuning, 1).otherwise(0).alias("part"))
-    symbols = byte_symbols(trained)
-    counts = stage(count_corpus(trained, symbols), "corpus-counts")
-    model = train(counts, symbols)
+    words = stage(count_words(trained), "word-counts")
+    model = train(trained, words)
     local = stage(_local_scores(df, model), "word-scores")
 
-    rest = local.select("row", F.explode(F.arrays_zip("words", "spelled")).alias("w")).select("row", F.col("w.words").alias("key"), "w.spelled")
-    found = rest.join(counts.where(F.col("kind") == "word").select("key", (F.col("n0") + F.col("n1")).alias("c")), "key", "left")
-    c, spelled = F.coalesce("c", F.lit(0)), F.col("spelled").cast("double")
-    u, tokens = model["unseen"], max(model["tokens"], 1)
-    mixed = F.when(c > 0, F.log10((1 - u) * c / tokens + u * F.pow(F.lit(10.0), spelled))).otherwise(F.log10(F.lit(u)) + spelled)
+    contexts = F.array(*[F.struct(F.lit(float(s)).alias("slope"), F.lit(float(e)).alias("equal")) for s, e in zip(model["slope"], model["equal"], strict=True)])
+    rest = local.select("row", F.explode(F.arrays_zip("words", "before")).alias("w")).select("row", F.col("w.words").alias("key"), F.get(contexts, F.col("w.before")).alias("h"))
+    found = rest.join(words.select("key", (F.col("n0") + F.col("n1")).alias("c")), "key", "left")
+    c = F.coalesce("c", F.lit(0))
     plain = F.log10((c + SMOOTHING) / (model["tokens"] + SMOOTHING * (model["distinct"] + 1)))
-    sums = found.groupBy("row").agg(F.count(F.when(c > 0, 1)).alias("n"), F.sum(plain).alias("p"), F.sum(mixed).alias("m"))
-    return local.drop("words", "spelled").join(sums, "row", "left").select(
+    sums = found.groupBy("row").agg(
+        F.count(F.when(c > 0, 1)).alias("n"), F.sum(plain).alias("p"), F.sum(F.log10(c * F.col("h.slope") + F.col("h.equal"))).alias("m")
+    )
+    return local.drop("words", "before").join(sums, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("n", F.lit(0))).alias("n_known"),
