@@ -10,7 +10,7 @@ JOBS = {
     "platinum_customers_per_product": spend.platinum_customers_per_product,
     "spend_by_user": spend.spend_by_user,
     "spend_by_user_product": spend.spend_by_user_product,
-    "enriched_lines": spend.enriched_lines,
+    "enriched_line_totals": spend.enriched_line_totals,
     "platinum_customers_latest_dims": spend.platinum_customers_latest_dims,
     "platinum_per_product_latest_dims": spend.platinum_per_product_latest_dims,
     "platinum_threshold_scan": spend.platinum_threshold_scan,

@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.sources.collections import read_table
 
 
-@dataclass
 class Shop:
-    """The three document collections and the API response log."""
+    """The three document collections and the API response log, each opened on first use."""
 
-    users: DataFrame
-    products: DataFrame
-    lines: DataFrame
-    bodies: DataFrame
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "user_docs")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "product_docs")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "purchase_docs")
+
+    @cached_property
+    def bodies(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "api_bodies")
 
 
 def load_shop(spark: SparkSession, data_dir: str) -> Shop:
-    return Shop(
-        users=read_table(spark, data_dir, "user_docs"),
-        products=read_table(spark, data_dir, "product_docs"),
-        lines=read_table(spark, data_dir, "purchase_docs"),
-        bodies=read_table(spark, data_dir, "api_bodies"),
-    )
+    return Shop(spark, data_dir)

@@ -32,14 +32,14 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_buyers_per_product(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per product: a fixed-size
+def approx_buyers_per_product(lines: DataFrame, log_size: int = 12) -> DataFrame:
+    """HyperLogLog estimate (``2**log_size`` registers) of distinct buyers per product: a fixed-size
     sketch per product and partition, merged after the shuffle, so no
     (product, user) pair is ever shuffled. Null users are not buyers."""
     return (
         lines.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("buyers"))
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)), F.lit(0)).cast("long").alias("buyers"))
     )
 
 

@@ -34,6 +34,9 @@ PLATINUM_THRESHOLD = Decimal("10000")
 PER_PRODUCT_THRESHOLD = Decimal("5000")
 MONEY = "decimal(38,2)"
 
+# Rows of the materialised bag join that one task should produce.
+ROWS_PER_TASK = 5_000_000
+
 
 def _money(c: Column) -> Column:
     return c.cast(MONEY)
@@ -218,6 +221,31 @@ def platinum_per_product_latest_dims(
     )
 
 
+def enriched_line_totals(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per purchase line that joins: how many rows it has in the bag
+    join with users and products, and the sum of their line values.
+
+    The copies are counted per key before the joins, so nothing multiplies.
+    """
+    u = users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("user_copies"))
+    p = products.groupBy(F.col("product_id").alias("p_product_id")).agg(
+        F.count(F.lit(1)).alias("product_copies"), F.sum("price").alias("price_sum")
+    )
+    joined = lines.join(u, "user_id").join(p, F.col("product_id").eqNullSafe(F.col("p_product_id")))
+    value = F.col("user_copies").cast("decimal(18,0)") * (F.col("quantity").cast("decimal(10,0)") * F.col("price_sum").cast("decimal(20,2)"))
+    return joined.select(
+        F.col("_id").alias("line_doc_id"),
+        "purchase_id",
+        "user_id",
+        "product_id",
+        "quantity",
+        "user_copies",
+        "product_copies",
+        (F.col("user_copies") * F.col("product_copies")).alias("joined_rows"),
+        value.cast("decimal(38,2)").alias("line_value_sum"),
+    )
+
+
 def enriched_lines(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Every (line, user document, product document) combination with the
     line value, the row-level form of the spend results.
@@ -238,13 +266,13 @@ def enriched_lines(lines: DataFrame, users: DataFrame, products: DataFrame) -> D
         "price",
     )
     # The output is many times the input (a hot buyer's lines times its
-    # copies times each product's copies), so the lines are first spread
-    # evenly by document id: with broadcast dimension sides the expansion
-    # then runs in every task instead of in the scan's few.
+    # copies times each product's copies), so the lines are first spread over
+    # as many tasks as the output needs.
+    rows = enriched_line_totals(lines, users, products).agg(F.sum("joined_rows")).first()[0] or 0
     l = (
         lines.where(F.col("user_id").isNotNull())
         .select(F.col("_id").alias("line_doc_id"), "purchase_id", "user_id", "product_id", "quantity")
-        .repartition("line_doc_id")
+        .repartition(int(rows // ROWS_PER_TASK) + 1, "line_doc_id")
     )
     joined = l.join(u, l["user_id"] == u["u_user_id"], "inner").join(
         p, F.col("product_id").eqNullSafe(F.col("p_product_id")), "inner"

@@ -44,11 +44,9 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with ``df`` as CSV part files (one file if asked,
-    which funnels the data through one task: only for small results)."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with ``df`` as CSV part files."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -89,6 +87,6 @@ def read_with_position(spark: SparkSession, path: str, keys: list[str]) -> DataF
         F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("_file", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     return (
-        numbered.join(F.broadcast(offsets), "_file")
+        numbered.join(offsets, "_file")
         .select((F.col("_offset") + F.col("_row")).cast("long").alias("row_pos"), *[c for c in df.columns if c != "_file"])
     )
