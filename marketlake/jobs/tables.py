@@ -12,7 +12,7 @@ from marketlake.functions.text import clean_address
 from marketlake.jobs.inputs import load_shop
 from marketlake.session import fresh_dir
 from marketlake.sinks.collections import append_documents, new_document_ids
-from marketlake.sinks.keyed import merge_latest, read_keyed
+from marketlake.sinks.keyed import KeyedTable
 
 # Batch boundaries (id time) used to feed the merges: documents arrive in
 # three spans of ingest time; ids without a time come with the last batch.
@@ -35,13 +35,13 @@ def ingest_batches(docs: DataFrame) -> list[DataFrame]:
 
 
 def _merge_all(spark, docs: DataFrame, key: str) -> DataFrame:
-    path = fresh_dir(spark, f"current-{key}")
-    batches = ingest_batches(docs)
+    table = KeyedTable(spark, fresh_dir(spark, f"current-{key}"), docs.schema, [key], "_id")
+    batches = ingest_batches(docs.where(F.col(key).isNotNull()))
     # Later batches first, then a replay of the first: the result must not
     # depend on order, and a replay must change nothing.
     for batch in [*reversed(batches), batches[0]]:
-        merge_latest(batch, path, key)
-    return read_keyed(spark, path)
+        table.load(batch)
+    return table.read()
 
 
 def current_users_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,62 +1,53 @@
-"""A keyed "current state" table kept up to date by merging batches.
-
-The table is Parquet partitioned by a hash bucket of the key. Merging a batch
-touches only the buckets its keys fall in: those buckets' stored rows and the
-batch are reduced to the winning document per key (greatest ``_id``), the
-result is staged in the work folder, and then replaces exactly those buckets
-(dynamic partition overwrite). A document replaces the stored one only when
-its ``_id`` is greater, so the final table does not depend on how documents
-were split into batches or in which order they came, and replaying a batch
-changes nothing.
+"""A keyed "current state" table kept up to date by appending batches.
+
+Every load is written to a folder of its own and never changed again, so a
+crash cannot harm rows stored earlier, and repeating a load replaces only
+itself. Reading keeps the newest row of each key. Every so many loads the
+reduced table is written as a snapshot; later reads start from the newest
+complete one, and a retention job may remove the folders before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from marketlake.session import fresh_dir
-
-BUCKET = "_bucket"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def merge_latest(batch: DataFrame, table_path: str, key: str, buckets: int = 64) -> None:
-    """Upsert ``batch`` into the keyed table at ``table_path``."""
-    spark = batch.sparkSession
-    b = batch.where(F.col(key).isNotNull()).withColumn(BUCKET, bucket_of(key, buckets))
-    cols = [c for c in b.columns if c not in (key, BUCKET)]
-    candidates = b
-    if _exists(spark, table_path):
-        touched = [r[0] for r in b.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
-        candidates = b.unionByName(stored.select(*b.columns))
-    merged = candidates.groupBy(BUCKET, key).agg(
-        F.max_by(F.struct(*cols), F.col("_id")).alias("d")
-    ).select(BUCKET, key, *[F.col("d")[c].alias(c) for c in cols])
-    staging = fresh_dir(spark, "merge-staging")
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .select(*merged.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
-
-
-def read_keyed(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop(BUCKET)
+from pyspark.sql.types import StructType
+
+SNAPSHOT_EVERY = 50
+
+
+def finished(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """Numbers of the completely written folders ``<kind>-<number>`` under ``path``."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{kind}-*/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(s.getPath().getParent().getName().rsplit("-", 1)[1]) for s in fs.globStatus(marks) or [])
+
+
+class KeyedTable:
+    """The row with the greatest ``order`` for each combination of ``keys``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], order: str):
+        self.spark, self.path, self.keys, self.order = spark, path, list(keys), order
+        self.empty = spark.createDataFrame([], schema)
+
+    def load(self, rows: DataFrame, number: int | None = None) -> None:
+        """Append ``rows`` as load ``number``, by default the next one."""
+        snapshot = max(finished(self.spark, self.path, "snapshot"), default=-1)
+        if number is None:
+            number = max([snapshot, *finished(self.spark, self.path, "load")]) + 1
+        rows.select(self.empty.columns).write.mode("overwrite").parquet(f"{self.path}/load-{number}")
+        if number - snapshot >= SNAPSHOT_EVERY:
+            self.read().write.mode("overwrite").parquet(f"{self.path}/snapshot-{number}")
+
+    def read(self) -> DataFrame:
+        snapshot = max(finished(self.spark, self.path, "snapshot"), default=-1)
+        paths = [f"{self.path}/load-{n}" for n in finished(self.spark, self.path, "load") if n > snapshot]
+        if snapshot >= 0:
+            paths.append(f"{self.path}/snapshot-{snapshot}")
+        if not paths:
+            return self.empty
+        rest = [c for c in self.empty.columns if c not in self.keys]
+        newest = self.spark.read.schema(self.empty.schema).parquet(*paths).groupBy(*self.keys).agg(F.max_by(F.struct(*rest), self.order).alias("row"))
+        return newest.select(*self.keys, "row.*").select(self.empty.columns)

@@ -7,36 +7,40 @@ losing or double counting documents. Event time is the creation time in the
 document id; ids without a time are dropped from windowed results. Windows
 are aligned, half-open hours ``[h, h + 1h)``.
 
-Users and products are static (the latest snapshot of their collections);
-only the purchase lines stream. As in the batch plans, the bag joins are
-never materialised: a line is valued against the per-product price sums,
-and the per-user copy counts multiply the per-window sums.
+Users and products are static: their copy counts and price sums are stored
+once when a query starts, and only the purchase lines stream. As in the batch
+plans, the bag joins are never materialised: a line is valued against the
+per-product price sums, and the per-user copy counts multiply the hourly sums.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketlake.functions.ids import id_seconds, id_timestamp
+from marketlake.functions.ids import id_seconds
 from marketlake.operators import spend
 from marketlake.operators.documents import POLL_SECONDS
 from marketlake.plans import ingest as ingest_plan
-from marketlake.streaming.sinks import PART, PartialAggregateTable, _exists, replace_keyed_rows
-
-HOUR = 3600
-# Published tables are partitioned by day of event time; a late document
-# makes its day be recomputed and replaced.
-DAY = 86400
-WINDOW = "window_s"
-WATERMARK = "10 minutes"
+from marketlake.sinks.keyed import KeyedTable
+from marketlake.streaming.sinks import BATCH, HOUR, PART, HourlyTable, Progress, finished_table, overwrite_partitions, staged
+
+DELAY_MINUTES = 10
 TRIGGER_INTERVAL = "5 minutes"
 
 
+def window_start() -> Column:
+    return F.timestamp_seconds(PART).alias("window_start")
+
+
+def window_end() -> Column:
+    return F.timestamp_seconds(F.col(PART) + HOUR).alias("window_end")
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -66,61 +70,44 @@ def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
     return writer.start()
 
 
-def with_event_time(lines: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Lines with a well-formed id, their id time and its hour."""
+def by_hour(lines: DataFrame) -> DataFrame:
+    """Lines with a well-formed id and the start of their hour in ``_part``."""
     s = id_seconds("_id")
-    return (
-        lines.where(s.isNotNull())
-        .withColumn("event_time", id_timestamp("_id"))
-        .withColumn(WINDOW, s - F.pmod(s, F.lit(HOUR)))
-        .withColumn(PART, s - F.pmod(s, F.lit(DAY)))
-        .withWatermark("event_time", watermark)
-    )
+    return lines.where(s.isNotNull()).withColumn(PART, s - F.pmod(s, F.lit(HOUR)))
 
 
-def _window_cols() -> list:
-    return [
-        F.timestamp_seconds(F.col(WINDOW)).alias("window_start"),
-        F.timestamp_seconds(F.col(WINDOW) + HOUR).alias("window_end"),
-    ]
+def _valued_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Join lines to price sums by product (null matches null): one row per
+    line with quantity x price sum as exact decimal."""
+    prices = prices.withColumnRenamed("product_id", "p_product_id")
+    joined = lines.where(F.col("user_id").isNotNull()).join(prices, F.col("product_id").eqNullSafe(F.col("p_product_id")))
+    return joined.withColumn("v", F.col("quantity").cast("decimal(20,0)") * F.col("price_sum"))
 
 
-def _valued_lines(lines: DataFrame, products: DataFrame, by_name: bool) -> DataFrame:
-    """Stream-static join of lines to per-product price sums (null matches
-    null), one row per line: quantity x (sum of its product documents'
-    prices), exact decimal."""
-    prices = spend.product_price_sums(products, by_name).withColumnRenamed("product_id", "p_product_id")
-    j = lines.where(F.col("user_id").isNotNull()).join(
-        prices, F.col("product_id").eqNullSafe(F.col("p_product_id")), "inner"
-    )
-    return j.withColumn("v", F.col("quantity").cast("decimal(20,0)") * F.col("price_sum"))
+def _total() -> Column:
+    """A user's summed line values times the number of its stored documents."""
+    return (F.coalesce("v", F.lit(0)) * F.col("user_docs").cast("decimal(20,0)")).cast(spend.MONEY)
 
 
-def hourly_spend_table(
-    users: DataFrame, products: DataFrame, root: str, by_name: bool, threshold
-) -> PartialAggregateTable:
-    keys = [PART, WINDOW, "user_id", "product_name"] if by_name else [PART, WINDOW, "user_id"]
-    copies = spend.user_copies(users)
-    t = F.lit(spend.Decimal(str(threshold))).cast(spend.MONEY)
+def _money(amount) -> Column:
+    return F.lit(spend.Decimal(str(amount))).cast(spend.MONEY)
 
-    def partial(batch: DataFrame) -> DataFrame:
-        return _valued_lines(batch, products, by_name).groupBy(*keys).agg(
-            F.sum("v").cast(spend.MONEY).alias("v")
-        )
+
+def hourly_spend_table(users: DataFrame, products: DataFrame, root: str, by_name: bool, threshold, delay_minutes: int = DELAY_MINUTES) -> HourlyTable:
+    """Spend per user (and product name) and hour, where it reaches ``threshold``."""
+    names = ["user_id", "product_name"] if by_name else ["user_id"]
+    copies = staged(spend.user_copies(users), "user-copies")
+    prices = staged(spend.product_price_sums(products, by_name), "price-sums")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(PART, *names).agg(F.sum("v").cast(spend.MONEY).alias("v"))
 
     def final(partials: DataFrame) -> DataFrame:
-        per = partials.groupBy(*keys).agg(F.sum("v").cast(spend.MONEY).alias("v"))
-        total = (F.coalesce(F.col("v"), F.lit(0)) * F.col("user_docs").cast("decimal(20,0)")).cast(spend.MONEY)
-        return (
-            per.join(copies, "user_id")
-            .withColumn("total", total)
-            .where(F.col("total") >= t)
-            .select(*keys, F.col("total").cast("double").alias("total_purchase_value"))
-        )
+        totals = summed(partials).join(copies, "user_id").withColumn("total", _total())
+        return totals.where(F.col("total") >= _money(threshold)).select(PART, *names, F.col("total").cast("double").alias("total_purchase_value"))
 
-    return PartialAggregateTable(
-        os.path.join(root, "partials"), os.path.join(root, "published"), partial, final
-    )
+    schema = "user_id long, product_name string, total_purchase_value double" if by_name else "user_id long, total_purchase_value double"
+    return HourlyTable(root, schema, lambda batch: summed(_valued_lines(batch, prices)), final, delay_minutes)
 
 
 def start_hourly_spend(
@@ -131,72 +118,35 @@ def start_hourly_spend(
     by_name: bool = False,
     threshold=None,
     trigger: str | None = TRIGGER_INTERVAL,
-    watermark: str = WATERMARK,
-) -> tuple[StreamingQuery, PartialAggregateTable]:
-    """Hourly spend per user (or per user and product name) of the streamed
-    lines; publishes the windows whose sums reach the threshold."""
+    delay_minutes: int = DELAY_MINUTES,
+) -> tuple[StreamingQuery, HourlyTable]:
+    """Hourly spend per user (or per user and product name) of the streamed lines."""
     if threshold is None:
         threshold = spend.PER_PRODUCT_THRESHOLD if by_name else spend.PLATINUM_THRESHOLD
-    table = hourly_spend_table(users, products, root, by_name, threshold)
-    stream = with_event_time(lines, watermark)
-    q = _start(stream.writeStream.foreachBatch(table), os.path.join(root, "checkpoint"), trigger)
-    return q, table
+    table = hourly_spend_table(users, products, root, by_name, threshold, delay_minutes)
+    return _start(by_hour(lines).writeStream.foreachBatch(table), os.path.join(root, "checkpoint"), trigger), table
 
 
-def read_hourly_spend(spark: SparkSession, table: PartialAggregateTable, by_name: bool) -> DataFrame:
-    keys = ["user_id", "product_name"] if by_name else ["user_id"]
-    return table.read(spark).select(*_window_cols(), *keys, "total_purchase_value")
-
-
-def basket_counts_table(root: str) -> PartialAggregateTable:
-    keys = [PART, WINDOW, "purchase_id", "product_id"]
+def _cells_table(root: str, key: str, value: str, count: bool, delay_minutes: int) -> HourlyTable:
+    """Matrix cells per hour: known quantities counted or summed by ``key`` and product."""
+    keys = [PART, key, "product_id"]
 
     def partial(batch: DataFrame) -> DataFrame:
-        return (
-            batch.where(F.col("purchase_id").isNotNull() & F.col("product_id").isNotNull())
-            .groupBy(*keys)
-            .agg(F.count("quantity").alias("line_count"))
-        )
+        known = batch.where(F.col(key).isNotNull() & F.col("product_id").isNotNull())
+        return known.groupBy(*keys).agg((F.count if count else F.sum)("quantity").alias(value))
 
     def final(partials: DataFrame) -> DataFrame:
-        return partials.groupBy(*keys).agg(F.sum("line_count").cast("long").alias("line_count"))
+        return partials.groupBy(*keys).agg(F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(value))
 
-    return PartialAggregateTable(
-        os.path.join(root, "partials"), os.path.join(root, "published"), partial, final
-    )
-
-
-def user_product_window_table(root: str) -> PartialAggregateTable:
-    keys = [PART, WINDOW, "user_id", "product_id"]
-
-    def partial(batch: DataFrame) -> DataFrame:
-        return (
-            batch.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-            .groupBy(*keys)
-            .agg(F.sum("quantity").alias("quantity"))
-        )
-
-    def final(partials: DataFrame) -> DataFrame:
-        return partials.groupBy(*keys).agg(
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity")
-        )
-
-    return PartialAggregateTable(
-        os.path.join(root, "partials"), os.path.join(root, "published"), partial, final
-    )
+    return HourlyTable(root, f"{key} long, product_id long, {value} long", partial, final, delay_minutes)
 
 
 def start_basket_counts(
-    lines: DataFrame, root: str, trigger: str | None = TRIGGER_INTERVAL, watermark: str = WATERMARK
-) -> tuple[StreamingQuery, PartialAggregateTable]:
-    """Basket cells per ingest hour in long form, each window published whole."""
-    table = basket_counts_table(root)
-    q = _start(
-        with_event_time(lines, watermark).writeStream.foreachBatch(table),
-        os.path.join(root, "checkpoint"),
-        trigger,
-    )
-    return q, table
+    lines: DataFrame, root: str, trigger: str | None = TRIGGER_INTERVAL, delay_minutes: int = DELAY_MINUTES
+) -> tuple[StreamingQuery, HourlyTable]:
+    """Basket cells per ingest hour in long form, each hour published whole."""
+    table = _cells_table(root, "purchase_id", "line_count", True, delay_minutes)
+    return _start(by_hour(lines).writeStream.foreachBatch(table), os.path.join(root, "checkpoint"), trigger), table
 
 
 def start_window_refresh(
@@ -205,18 +155,14 @@ def start_window_refresh(
     products: DataFrame,
     root: str,
     trigger: str | None = TRIGGER_INTERVAL,
-    watermark: str = WATERMARK,
-) -> tuple[StreamingQuery, dict[str, PartialAggregateTable]]:
-    """Streaming hourly run: per ingest hour, platinum customers and both
-    matrices, each window of each output replaced whole on every update."""
+    delay_minutes: int = DELAY_MINUTES,
+) -> tuple[StreamingQuery, dict[str, HourlyTable]]:
+    """Streaming hourly run: platinum customers and both matrices of each closed hour."""
+    spend_root, basket_root, user_root = (os.path.join(root, n) for n in ("platinum_customers", "basket_analysis", "recommendation_engine_analysis"))
     tables = {
-        "platinum_customers": hourly_spend_table(
-            users, products, os.path.join(root, "platinum_customers"), False, spend.PLATINUM_THRESHOLD
-        ),
-        "basket_analysis": basket_counts_table(os.path.join(root, "basket_analysis")),
-        "recommendation_engine_analysis": user_product_window_table(
-            os.path.join(root, "recommendation_engine_analysis")
-        ),
+        "platinum_customers": hourly_spend_table(users, products, spend_root, False, spend.PLATINUM_THRESHOLD, delay_minutes),
+        "basket_analysis": _cells_table(basket_root, "purchase_id", "line_count", True, delay_minutes),
+        "recommendation_engine_analysis": _cells_table(user_root, "user_id", "quantity", False, delay_minutes),
     }
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -227,37 +173,27 @@ def start_window_refresh(
         finally:
             batch.unpersist()
 
-    q = _start(
-        with_event_time(lines, watermark).writeStream.foreachBatch(each),
-        os.path.join(root, "checkpoint"),
-        trigger,
-    )
-    return q, tables
+    return _start(by_hour(lines).writeStream.foreachBatch(each), os.path.join(root, "checkpoint"), trigger), tables
+
+
+def _keep_newest(rows: DataFrame, table: KeyedTable, batch_id: int) -> None:
+    table.load(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id)
 
 
 def start_user_product_totals(
     lines: DataFrame, root: str, trigger: str | None = TRIGGER_INTERVAL
-) -> StreamingQuery:
-    """Running (user, product) quantity totals and line counts kept in the
-    state store (update mode); updated keys replace their stored rows."""
+) -> tuple[StreamingQuery, KeyedTable]:
+    """Running (user, product) quantity totals and line counts. The sums live in
+    the state store; each batch appends the changed ones to the table."""
     totals = (
         lines.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("user_id", "product_id")
-        .agg(
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
-            F.count(F.lit(1)).alias("lines"),
-        )
-    )
-    table = os.path.join(root, "table")
-
-    def each(batch: DataFrame, _batch_id: int) -> None:
-        replace_keyed_rows(batch, table, ["user_id", "product_id"])
-
-    return _start(
-        totals.writeStream.outputMode("update").foreachBatch(each),
-        os.path.join(root, "checkpoint"),
-        trigger,
+        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"), F.count(F.lit(1)).alias("lines"))
     )
+    schema = f"user_id long, product_id long, quantity long, lines long, {BATCH} long"
+    table = KeyedTable(lines.sparkSession, os.path.join(root, "table"), schema, ["user_id", "product_id"], BATCH)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: _keep_newest(batch, table, batch_id))
+    return _start(writer, os.path.join(root, "checkpoint"), trigger), table
 
 
 def start_platinum_running(
@@ -267,132 +203,116 @@ def start_platinum_running(
     root: str,
     threshold=spend.PLATINUM_THRESHOLD,
     trigger: str | None = TRIGGER_INTERVAL,
-) -> StreamingQuery:
-    """Running total per user since the stream began, flagged once it
-    reaches the threshold. The per-user sum of line values lives in the state
-    store; each update is multiplied by the user's copy count."""
-    running = _valued_lines(lines, products, False).groupBy("user_id").agg(
-        F.sum("v").cast(spend.MONEY).alias("v")
-    )
-    copies = spend.user_copies(users)
-    t = F.lit(spend.Decimal(str(threshold))).cast(spend.MONEY)
-    table = os.path.join(root, "table")
+) -> tuple[StreamingQuery, KeyedTable]:
+    """Running total per user since the stream began, flagged once it reaches the
+    threshold. The state store holds the sums of line values."""
+    prices = staged(spend.product_price_sums(products), "price-sums")
+    copies = staged(spend.user_copies(users), "user-copies")
+    running = _valued_lines(lines, prices).groupBy("user_id").agg(F.sum("v").cast(spend.MONEY).alias("v"))
+    schema = f"user_id long, total_purchase_value double, is_platinum boolean, {BATCH} long"
+    table = KeyedTable(lines.sparkSession, os.path.join(root, "table"), schema, ["user_id"], BATCH)
 
-    def each(batch: DataFrame, _batch_id: int) -> None:
-        total = (F.coalesce(F.col("v"), F.lit(0)) * F.col("user_docs").cast("decimal(20,0)")).cast(spend.MONEY)
+    def each(batch: DataFrame, batch_id: int) -> None:
         rows = batch.join(copies, "user_id").select(
-            "user_id",
-            total.cast("double").alias("total_purchase_value"),
-            (total >= t).alias("is_platinum"),
+            "user_id", _total().cast("double").alias("total_purchase_value"), (_total() >= _money(threshold)).alias("is_platinum")
         )
-        replace_keyed_rows(rows, table, ["user_id"])
+        _keep_newest(rows, table, batch_id)
 
-    return _start(
-        running.writeStream.outputMode("update").foreachBatch(each),
-        os.path.join(root, "checkpoint"),
-        trigger,
-    )
+    return _start(running.writeStream.outputMode("update").foreachBatch(each), os.path.join(root, "checkpoint"), trigger), table
 
 
-def start_dedup_documents(
-    lines: DataFrame, root: str, trigger: str | None = TRIGGER_INTERVAL, watermark: str = WATERMARK
-) -> StreamingQuery:
-    """Pass each document id once. The seen ids are kept in the state store
-    with the id time as event time, so the watermark bounds the state; a
-    replayed file or batch is dropped. Ids without a time (rare) are
-    deduplicated in a branch of their own whose state is not bounded."""
-    s = id_seconds("_id")
-    timed = (
-        lines.where(s.isNotNull())
-        .withColumn("event_time", id_timestamp("_id"))
-        .withWatermark("event_time", watermark)
-        .dropDuplicates(["_id", "event_time"])
-        .drop("event_time")
-    )
-    untimed = lines.where(s.isNull()).dropDuplicates(["_id"])
-    dedup = timed.unionByName(untimed)
-    return _start(
-        dedup.writeStream.format("parquet").option("path", os.path.join(root, "out")),
-        os.path.join(root, "checkpoint"),
-        trigger,
-    )
+def start_dedup_documents(lines: DataFrame, root: str, trigger: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
+    """Pass each document id once, however late or often it is delivered.
+
+    Passed documents are stored by the hour of their id; a batch is compared only
+    with the hours that it touches. Ids without a time share a partition.
+    """
+    out, s = os.path.join(root, "out"), id_seconds("_id")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(["_id"]).withColumn(PART, F.coalesce(s - F.pmod(s, F.lit(HOUR)), F.lit(-1)).cast("long"))
+        new = staged(new, "delivered-documents")
+        if finished_table(spark, out):
+            hours = [r[0] for r in new.select(PART).distinct().collect()]
+            passed = spark.read.parquet(out).where(F.col(PART).isin(hours) & (F.col(BATCH) < batch_id))
+            new = staged(new.join(passed.select("_id"), "_id", "left_anti"), "new-documents")
+        overwrite_partitions(new.withColumn(BATCH, F.lit(batch_id).cast("long")), out, PART, BATCH)
+
+    return _start(lines.writeStream.foreachBatch(each), os.path.join(root, "checkpoint"), trigger)
 
 
 def start_ingest_volume(
     streams: dict[str, DataFrame], root: str, trigger: str | None = TRIGGER_INTERVAL
-) -> tuple[StreamingQuery, PartialAggregateTable]:
+) -> tuple[StreamingQuery, HourlyTable]:
     """Live document count per collection and five-minute poll of id time."""
     parts = [df.select(F.lit(name).alias("collection"), "_id") for name, df in streams.items()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
     s = id_seconds("_id")
-    timed = union.where(s.isNotNull()).withColumn("poll", s - F.pmod(s, F.lit(POLL_SECONDS)))
-    timed = timed.withColumn(PART, F.col("poll") - F.pmod(F.col("poll"), F.lit(DAY)))
-
-    def partial(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(PART, "collection", "poll").agg(F.count(F.lit(1)).alias("documents"))
+    keys = [PART, "collection", "poll"]
+    timed = by_hour(union).withColumn("poll", s - F.pmod(s, F.lit(POLL_SECONDS)))
+    table = HourlyTable(
+        root,
+        "collection string, poll long, documents long",
+        lambda batch: batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("documents")),
+        lambda partials: partials.groupBy(*keys).agg(F.sum("documents").cast("long").alias("documents")),
+        live=True,
+    )
+    return _start(timed.writeStream.foreachBatch(table), os.path.join(root, "checkpoint"), trigger), table
 
-    def final(partials: DataFrame) -> DataFrame:
-        return partials.groupBy(PART, "collection", "poll").agg(
-            F.sum("documents").cast("long").alias("documents")
-        )
 
-    table = PartialAggregateTable(
-        os.path.join(root, "partials"), os.path.join(root, "published"), partial, final
-    )
-    q = _start(timed.writeStream.foreachBatch(table), os.path.join(root, "checkpoint"), trigger)
-    return q, table
+LATE_SCHEMA = (
+    "_id string, purchase_id long, user_id long, product_id long, quantity int, "
+    "event_time timestamp, window_start timestamp, watermark timestamp"
+)
 
 
 def start_late_documents(
-    lines: DataFrame, root: str, trigger: str | None = TRIGGER_INTERVAL, watermark_minutes: int = 10
+    lines: DataFrame,
+    root: str,
+    trigger: str | None = TRIGGER_INTERVAL,
+    delay_minutes: int = DELAY_MINUTES,
+    delivery: str | None = None,
 ) -> StreamingQuery:
-    """Purchase documents that arrive after the watermark has passed the end
-    of their hour, i.e. after a streamed hourly result for that hour was
-    already final. The watermark before a batch is the greatest id time of
-    all earlier batches minus the delay; per-batch maxima are stored under
-    the batch id, so a retried batch sees the same watermark."""
-    s = id_seconds("_id")
+    """Purchase documents whose hour the watermark had passed when they arrived.
+
+    The watermark is the newest id time of all earlier deliveries less the delay.
+    Column ``delivery`` numbers the deliveries in order of arrival; without it
+    every micro-batch is one delivery.
+    """
+    progress, s = Progress(os.path.join(root, "progress")), id_seconds("_id")
     timed = lines.where(s.isNotNull()).select(
-        "_id", "purchase_id", "user_id", "product_id", "quantity", s.alias("event_s")
+        "_id", "purchase_id", "user_id", "product_id", "quantity", s.alias("event_s"), (F.col(delivery) if delivery else F.lit(0)).alias("delivery")
     )
-    marks = os.path.join(root, "batch_max")
-    late_path = os.path.join(root, "late")
+    earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = None
-        if _exists(spark, marks):
-            prev = spark.read.parquet(marks).where(F.col("batch") < batch_id)
-            before = prev.agg(F.max("max_s")).first()[0]
-        mx = batch.agg(F.max("event_s")).first()[0]
-        if mx is not None:
-            spark.createDataFrame([(batch_id, mx)], "batch long, max_s long").write.mode(
-                "overwrite"
-            ).option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(marks)
-        if before is None:
-            return
-        wm = before - watermark_minutes * 60
-        window_end = F.col("event_s") - F.pmod(F.col("event_s"), F.lit(HOUR)) + HOUR
-        late = batch.where(window_end <= wm).select(
+        before, _ = progress.advance(batch, batch_id)
+        newest = batch.groupBy("delivery").agg(F.max("event_s").alias("newest"))
+        seen = F.greatest(F.max("newest").over(earlier), F.lit(before).cast("long"))
+        arrived = batch.join(newest.select("delivery", (seen - delay_minutes * 60).alias("watermark")), "delivery")
+        start = F.col("event_s") - F.pmod("event_s", F.lit(HOUR))
+        late = arrived.where(start + HOUR <= F.col("watermark")).select(
             "_id",
             "purchase_id",
             "user_id",
             "product_id",
             "quantity",
             F.timestamp_seconds("event_s").alias("event_time"),
-            F.timestamp_seconds(window_end - HOUR).alias("window_start"),
-            F.timestamp_seconds(F.lit(wm)).alias("watermark"),
-            F.lit(batch_id).cast("long").alias("batch"),
+            F.timestamp_seconds(start).alias("window_start"),
+            F.timestamp_seconds("watermark").alias("watermark"),
         )
-        late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch"
-        ).parquet(late_path)
+        late.write.mode("overwrite").parquet(os.path.join(root, "late", f"batch-{batch_id}"))
 
     return _start(timed.writeStream.foreachBatch(each), os.path.join(root, "checkpoint"), trigger)
 
 
+def read_late_documents(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(LATE_SCHEMA).parquet(os.path.join(root, "late", "batch-*"))
+
+
 def start_ingest(
     bodies: DataFrame, store_dir: str, root: str, trigger: str | None = TRIGGER_INTERVAL
 ) -> StreamingQuery:

@@ -1,10 +1,14 @@
 """Streams survive restarts without double counting and keep late lines."""
 
-import os
+import re
+from decimal import Decimal
 
-from pyspark.sql import functions as F
+import pyarrow.parquet as pq
+import pytest
 
-from marketlake.schemas import PURCHASE_DOCS
+from marketlake.jobs.streams import DELIVERIES, stream_late_documents
+from marketlake.schemas import PRODUCT_DOCS, PURCHASE_DOCS, USER_DOCS
+from marketlake.sinks import keyed
 from marketlake.streaming import queries as sq
 
 
@@ -14,7 +18,7 @@ def _doc_id(seconds, n):
 
 H = 1710000000 - 1710000000 % 3600  # a whole hour
 # Made-up purchase documents: two hours, one late line for the first hour.
-FILES = [
+DELIVERED = [
     [(_doc_id(H + 10, 1), 1, 7, 100, 2), (_doc_id(H + 20, 2), 1, 7, 101, 1)],
     [(_doc_id(H + 3700, 3), 2, 7, 100, 1), (_doc_id(H + 7300, 4), 3, 8, 100, 4)],
     [(_doc_id(H + 30, 5), 4, 7, 100, 3), ("legacy-1", 5, 8, 100, 1)],
@@ -28,24 +32,94 @@ def _land(spark, folder, rows):
     df.coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_totals_restart_and_late_lines(spark, tmp_path):
+@pytest.fixture
+def shop(spark):
+    # Made up for these tests: buyer 7 is stored twice, and product 100 costs 2,500.
+    users = spark.createDataFrame([("a", 7, None, None, None, None), ("b", 7, None, None, None, None), ("c", 8, None, None, None, None)], USER_DOCS)
+    products = spark.createDataFrame([("d", 100, "p", Decimal(2500), None, None)], PRODUCT_DOCS)
+    return users, products
+
+
+def test_restarted_streams_equal_one_batch_run(spark, shop, tmp_path):
     landing = str(tmp_path / "landing")
-    root = str(tmp_path / "q")
-    late_root = str(tmp_path / "late")
-    for i, rows in enumerate(FILES):
+
+    def run(root, files_at_once):
+        def lines():
+            return sq.read_stream(spark, landing, PURCHASE_DOCS, files_at_once)
+
+        results = {}
+        query, totals = sq.start_user_product_totals(lines(), f"{root}/totals", trigger=None)
+        sq.run_to_end(query)
+        results["totals"] = totals.read().drop("_batch")
+        query, running = sq.start_platinum_running(lines(), *shop, f"{root}/running", trigger=None)
+        sq.run_to_end(query)
+        results["running"] = running.read().drop("_batch")
+        query, baskets = sq.start_basket_counts(lines(), f"{root}/baskets", trigger=None)
+        sq.run_to_end(query)
+        query, spent = sq.start_hourly_spend(lines(), *shop, f"{root}/spend", trigger=None)
+        sq.run_to_end(query)
+        closed = {r["_part"] for r in spent.read(spark).collect()}
+        for name, table in (("baskets", baskets), ("spend", spent)):
+            table.publish_open(spark)
+            results[name] = table.read(spark)
+        sq.run_to_end(sq.start_dedup_documents(lines(), f"{root}/dedup", trigger=None))
+        results["dedup"] = spark.read.parquet(f"{root}/dedup/out").select("_id", "purchase_id")
+        return closed, {name: sorted(map(tuple, df.collect()), key=str) for name, df in results.items()}
+
+    for rows in DELIVERED:
         _land(spark, landing, rows)
-        # Restart the queries from their checkpoints after every landed file.
-        lines = sq.read_stream(spark, landing, PURCHASE_DOCS, max_files_per_trigger=1)
-        sq.run_to_end(sq.start_user_product_totals(lines, root, trigger=None))
-        lines = sq.read_stream(spark, landing, PURCHASE_DOCS, max_files_per_trigger=1)
-        sq.run_to_end(sq.start_late_documents(lines, late_root, trigger=None, watermark_minutes=10))
-        lines = sq.read_stream(spark, landing, PURCHASE_DOCS, max_files_per_trigger=1)
-        q, table = sq.start_basket_counts(lines, str(tmp_path / "basket"), trigger=None)
-        sq.run_to_end(q)
-    got = {(r["user_id"], r["product_id"]): (r["quantity"], r["lines"])
-           for r in spark.read.parquet(os.path.join(root, "table")).collect()}
-    assert got == {(7, 100): (6, 3), (7, 101): (1, 1), (8, 100): (5, 2)}
-    late = spark.read.parquet(os.path.join(late_root, "late")).collect()
-    assert [r["_id"] for r in late] == [_doc_id(H + 30, 5)]
-    cells = table.read(spark).where(F.col("purchase_id") == 4).collect()
-    assert len(cells) == 1 and cells[0]["line_count"] == 1
+        _, restarted = run(str(tmp_path / "restarted"), 1)
+    closed, whole = run(str(tmp_path / "whole"), None)
+    assert restarted == whole
+    assert closed == {H}
+    assert whole["totals"] == [(7, 100, 6, 3), (7, 101, 1, 1), (8, 100, 5, 2)]
+    assert whole["spend"] == [(7, 25000.0, H), (8, 10000.0, H + 7200)]
+    assert len(whole["dedup"]) == 6
+
+
+def test_redelivered_and_late_documents_pass_once(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "dedup")
+    for rows in [*DELIVERED, DELIVERED[0], DELIVERED[2]]:
+        _land(spark, landing, rows)
+        sq.run_to_end(sq.start_dedup_documents(sq.read_stream(spark, landing, PURCHASE_DOCS, 1), root, trigger=None))
+    assert sorted(r["purchase_id"] for r in spark.read.parquet(f"{root}/out").collect()) == [1, 1, 2, 3, 4, 5]
+
+
+def test_an_hour_that_falls_below_the_threshold_is_withdrawn(spark, shop, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "spend")
+    found = []
+    # Made up: a purchase, a later hour that closes the first one, then a return.
+    for rows in [[(_doc_id(H, 1), 1, 7, 100, 2)], [(_doc_id(H + 9000, 2), 2, 8, 100, 1)], [(_doc_id(H + 5, 3), 1, 7, 100, -1)]]:
+        _land(spark, landing, rows)
+        query, table = sq.start_hourly_spend(sq.read_stream(spark, landing, PURCHASE_DOCS, 1), *shop, root, trigger=None)
+        sq.run_to_end(query)
+        found.append([r["total_purchase_value"] for r in table.read(spark).collect()])
+    assert found == [[], [10000.0], []]
+
+
+def test_late_documents_by_batch_and_by_delivery(spark, small_dir, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "late")
+    for rows in DELIVERED:
+        _land(spark, landing, rows)
+        sq.run_to_end(sq.start_late_documents(sq.read_stream(spark, landing, PURCHASE_DOCS, 1), root, trigger=None))
+    assert [r["_id"] for r in sq.read_late_documents(spark, root).collect()] == [_doc_id(H + 30, 5)]
+
+    ids = pq.read_table(f"{small_dir}/purchase_docs.parquet", columns=["_id"])["_id"].to_pylist()
+    newest, late, deliveries = 0, set(), {}
+    for i, doc in enumerate(ids):
+        if re.fullmatch("[0-9a-f]{24}", doc):
+            deliveries.setdefault(i * DELIVERIES // len(ids), []).append((int(doc[:8], 16), doc))
+    for _, docs in sorted(deliveries.items()):
+        late |= {doc for s, doc in docs if s - s % 3600 + 3600 <= newest - 600}
+        newest = max(newest, *(s for s, _ in docs))
+    assert late and {r["_id"] for r in stream_late_documents(spark, small_dir).collect()} == late
+
+
+def test_snapshots_keep_the_newest_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "SNAPSHOT_EVERY", 2)
+    table = keyed.KeyedTable(spark, str(tmp_path / "t"), "k long, at long, v string", ["k"], "at")
+    assert table.read().count() == 0
+    for at, (k, v) in enumerate([(1, "a"), (2, "b"), (1, "c"), (3, "d"), (1, "e")]):
+        table.load(spark.createDataFrame([(k, at, v)], table.empty.schema))
+    assert sorted(map(tuple, table.read().collect())) == [(1, 4, "e"), (2, 1, "b"), (3, 3, "d")]
+    assert keyed.finished(spark, table.path, "snapshot")
