@@ -14,6 +14,7 @@ JOBS = {
     "platinum_customers_latest_dims": spend.platinum_customers_latest_dims,
     "platinum_per_product_latest_dims": spend.platinum_per_product_latest_dims,
     "platinum_threshold_scan": spend.platinum_threshold_scan,
+    "spend_at_sale_price": spend.spend_at_sale_price,
     "top_spenders": spend.top_spenders,
     "repoll_inflation": spend.repoll_inflation,
     "orphan_lines": spend.orphan_lines,
@@ -35,6 +36,7 @@ JOBS = {
     # feed monitoring
     "hot_key_share": matrices.hot_key_share,
     "repeated_lines": matrices.repeated_lines,
+    "natural_join": matrices.repeated_line_copies,
     "approx_buyers_per_product": matrices.approx_buyers_per_product,
     "approx_top_products": matrices.approx_top_products,
     # documents
@@ -66,6 +68,8 @@ JOBS = {
     # hourly runs
     "hourly_refresh": hourly.hourly_refresh,
     "hourly_backfill": hourly.hourly_backfill,
+    "backfill_partial_rerun": hourly.backfill_partial_rerun,
+    "hourly_refresh_current_dims": hourly.hourly_refresh_current_dims,
     "windowed_spend_all_entities": hourly.windowed_spend_all_entities,
     # keyed tables and appends
     "current_users_merge": tables.current_users_merge,

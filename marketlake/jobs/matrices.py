@@ -7,22 +7,33 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.jobs.defaults import AS_OF, LOOKBACK_MINUTES
+from marketlake.jobs.defaults import AS_OF, LOOKBACK_MINUTES, MATRIX_COLUMNS
 from marketlake.jobs.inputs import load_shop
 from marketlake.operators import baskets, feed, matrices
 from marketlake.operators.documents import lookback_filter
+from marketlake.operators.joins import natural_join
+from marketlake.session import fresh_dir
+from marketlake.sinks.matrices import write_wide_matrix
 
 
 def _lines(spark, data_dir):
     return load_shop(spark, data_dir).lines
 
 
+def _publish(lines: DataFrame, matrix, key: str, value: str, name: str) -> DataFrame:
+    cells = matrix(lines)
+    write_wide_matrix(cells, matrices.matrix_columns(lines), key, value, fresh_dir(lines.sparkSession, name), max_columns=MATRIX_COLUMNS)
+    return cells
+
+
 def basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matrices.basket_matrix(_lines(spark, data_dir))
+    """Publish the wide basket matrix as CSV; returns its cells."""
+    return _publish(_lines(spark, data_dir), matrices.basket_matrix, "purchase_id", "line_count", "basket_analysis")
 
 
 def user_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matrices.user_product_matrix(_lines(spark, data_dir))
+    """Publish the wide user-product matrix as CSV; returns its cells."""
+    return _publish(_lines(spark, data_dir), matrices.user_product_matrix, "user_id", "quantity", "recommendation_engine_analysis")
 
 
 def basket_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +106,12 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.repeated_lines(_lines(spark, data_dir))
 
 
+def repeated_line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored copy of the basket lines that occur more than once."""
+    lines = _lines(spark, data_dir).select("_id", "purchase_id", "user_id", "product_id", "quantity")
+    return natural_join(lines, feed.repeated_lines(lines).drop("first_id"))
+
+
 def approx_buyers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.approx_buyers_per_product(_lines(spark, data_dir))
 

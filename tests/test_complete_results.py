@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.functions.documents import row_to_document
+from marketlake.jobs.hourly import PART_END, PART_START, RERUN_START, backfill_partial_rerun, hourly_backfill
 from marketlake.operators import spend
 from marketlake.operators.baskets import user_product_recommendations
+from marketlake.operators.joins import natural_join
 from marketlake.plans import hourly
 from marketlake.schemas import PRODUCT_DOCS, PURCHASE_DOCS, USER_DOCS
 from marketlake.session import fresh_dir
@@ -99,3 +101,17 @@ def test_documents_carry_utc_times_in_any_session(spark):
         assert json.loads(df.select(row_to_document("t")).first()[0])["t"].startswith("1970-01-01T00:00:00")
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_natural_join_refuses_tables_without_a_common_column(spark):
+    left, right = spark.createDataFrame([(1, None)], "a long, b long"), spark.createDataFrame([(None, 2)], "b long, c long")
+    assert natural_join(left, right).collect() == [(1, None, 2)]
+    with pytest.raises(ValueError):
+        natural_join(left, right.select("c"))
+
+
+def test_partial_backfill_replaces_only_its_runs(spark, small_dir):
+    found = {(r.as_of, r.user_id): (r.total_purchase_value, r.load) for r in backfill_partial_rerun(spark, small_dir).collect()}
+    whole = {(r.as_of, r.user_id): r.total_purchase_value for r in hourly_backfill(spark, small_dir, RERUN_START).collect()}
+    inside = {k for k in whole if PART_START.timestamp() <= k[0].timestamp() <= PART_END.timestamp()}
+    assert found == {k: (v, 2 if k in inside else 1) for k, v in whole.items() if k not in inside or v >= 20000}
