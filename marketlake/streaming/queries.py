@@ -26,8 +26,8 @@ from marketlake.functions.ids import id_seconds
 from marketlake.operators import spend
 from marketlake.operators.documents import POLL_SECONDS
 from marketlake.plans import ingest as ingest_plan
-from marketlake.sinks.keyed import KeyedTable
-from marketlake.streaming.sinks import BATCH, HOUR, PART, HourlyTable, Progress, finished_table, overwrite_partitions, staged
+from marketlake.sinks.keyed import KeyedTable, finished
+from marketlake.streaming.sinks import BATCH, HOUR, PART, HourlyTable, Progress, staged
 
 DELAY_MINUTES = 10
 TRIGGER_INTERVAL = "5 minutes"
@@ -224,8 +224,8 @@ def start_platinum_running(
 def start_dedup_documents(lines: DataFrame, root: str, trigger: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
     """Pass each document id once, however late or often it is delivered.
 
-    Passed documents are stored by the hour of their id; a batch is compared only
-    with the hours that it touches. Ids without a time share a partition.
+    Passed documents are stored in order of the hour of their id, so a batch reads
+    only the row groups of the hours that it touches.
     """
     out, s = os.path.join(root, "out"), id_seconds("_id")
 
@@ -233,11 +233,12 @@ def start_dedup_documents(lines: DataFrame, root: str, trigger: str | None = TRI
         spark = batch.sparkSession
         new = batch.dropDuplicates(["_id"]).withColumn(PART, F.coalesce(s - F.pmod(s, F.lit(HOUR)), F.lit(-1)).cast("long"))
         new = staged(new, "delivered-documents")
-        if finished_table(spark, out):
+        earlier = [f"{out}/batch-{n}" for n in finished(spark, out, "batch") if n < batch_id]
+        if earlier:
             hours = [r[0] for r in new.select(PART).distinct().collect()]
-            passed = spark.read.parquet(out).where(F.col(PART).isin(hours) & (F.col(BATCH) < batch_id))
-            new = staged(new.join(passed.select("_id"), "_id", "left_anti"), "new-documents")
-        overwrite_partitions(new.withColumn(BATCH, F.lit(batch_id).cast("long")), out, PART, BATCH)
+            passed = spark.read.parquet(*earlier).where(F.col(PART).isin(hours))
+            new = new.join(passed.select("_id"), "_id", "left_anti")
+        new.sortWithinPartitions(PART).write.mode("overwrite").parquet(f"{out}/batch-{batch_id}")
 
     return _start(lines.writeStream.foreachBatch(each), os.path.join(root, "checkpoint"), trigger)
 

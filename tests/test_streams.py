@@ -63,7 +63,7 @@ def test_restarted_streams_equal_one_batch_run(spark, shop, tmp_path):
             table.publish_open(spark)
             results[name] = table.read(spark)
         sq.run_to_end(sq.start_dedup_documents(lines(), f"{root}/dedup", trigger=None))
-        results["dedup"] = spark.read.parquet(f"{root}/dedup/out").select("_id", "purchase_id")
+        results["dedup"] = spark.read.parquet(f"{root}/dedup/out/batch-*").select("_id", "purchase_id")
         return closed, {name: sorted(map(tuple, df.collect()), key=str) for name, df in results.items()}
 
     for rows in DELIVERED:
@@ -82,7 +82,7 @@ def test_redelivered_and_late_documents_pass_once(spark, tmp_path):
     for rows in [*DELIVERED, DELIVERED[0], DELIVERED[2]]:
         _land(spark, landing, rows)
         sq.run_to_end(sq.start_dedup_documents(sq.read_stream(spark, landing, PURCHASE_DOCS, 1), root, trigger=None))
-    assert sorted(r["purchase_id"] for r in spark.read.parquet(f"{root}/out").collect()) == [1, 1, 2, 3, 4, 5]
+    assert sorted(r["purchase_id"] for r in spark.read.parquet(f"{root}/out/batch-*").collect()) == [1, 1, 2, 3, 4, 5]
 
 
 def test_an_hour_that_falls_below_the_threshold_is_withdrawn(spark, shop, tmp_path):
