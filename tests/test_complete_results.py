@@ -78,7 +78,7 @@ def test_backfill_rerun_replaces_hours_that_became_empty(spark, shop):
     users, products, lines = shop
     start, end, out = NOON.replace(hour=10), NOON.replace(hour=14), fresh_dir(spark, "backfill-test")
     hourly.write_backfill(hourly.backfill_platinum(users, products, lines, start, end), out, start, end)
-    assert [tuple(r)[1:] for r in hourly.read_backfill(spark, out).collect()] == [(7, 20000.0)]
+    assert [(r.user_id, r.total_purchase_value) for r in hourly.read_backfill(spark, out).collect()] == [(7, 20000.0)]
     hourly.write_backfill(hourly.backfill_platinum(users, products, lines.limit(0), end, end), out, end, end)
     assert hourly.read_backfill(spark, out).count() == 1
     hourly.write_backfill(hourly.backfill_platinum(users, products, lines.limit(0), start, end), out, start, end)
