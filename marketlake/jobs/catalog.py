@@ -29,6 +29,7 @@ JOBS = {
     "basket_matrix_mean": matrices.basket_matrix_mean,
     "matrix_slice": matrices.matrix_slice,
     "windowed_matrices": matrices.windowed_matrices,
+    "published_matrices": matrices.published_matrices,
     "product_cooccurrence": matrices.product_cooccurrence,
     "product_support": matrices.product_support,
     "basket_association_rules": matrices.basket_association_rules,
@@ -58,8 +59,10 @@ JOBS = {
     "api_key_drift": api.api_key_drift,
     "assign_document_id": api.assign_document_id,
     "api_ingest": api.api_ingest,
+    "incremental_ingest": api.incremental_ingest,
     # exports
     "csv_roundtrip": exports.csv_roundtrip,
+    "csv_schema_inference": exports.csv_schema_inference,
     "key_order_export": exports.key_order_export,
     "load_timestamp": exports.load_timestamp,
     "jdbc_append": exports.jdbc_append,

@@ -31,6 +31,10 @@ class Shop:
     def bodies(self) -> DataFrame:
         return read_table(self._spark, self._data_dir, "api_bodies")
 
+    @cached_property
+    def overlapping_bodies(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "poll_bodies")
+
 
 def load_shop(spark: SparkSession, data_dir: str) -> Shop:
     return Shop(spark, data_dir)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from marketlake.operators import baskets, feed, matrices
 from marketlake.operators.documents import lookback_filter
 from marketlake.operators.joins import natural_join
 from marketlake.session import fresh_dir
-from marketlake.sinks.matrices import write_wide_matrix
+from marketlake.sinks.matrices import column_ids, read_wide_matrix, wide_matrix, write_wide_lines, write_wide_matrix
 
 
 def _lines(spark, data_dir):
@@ -82,6 +83,37 @@ def windowed_matrices(
     return matrices.windowed_matrices(lookback_filter(_lines(spark, data_dir), as_of, minutes))
 
 
+def published_matrices(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = datetime(2024, 3, 16, 13, tzinfo=timezone.utc),
+    minutes: float = LOOKBACK_MINUTES,
+    include_key: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Publish the wide matrices of one window as files and read them back.
+
+    The files go to ``out_dir``, replacing earlier ones, after the number of
+    columns has been checked. By default they have no key column, the form that
+    basket and recommender tools load. Returns the cells other than 0.
+    """
+    lines = lookback_filter(_lines(spark, data_dir), as_of, minutes)
+    ids = column_ids(matrices.matrix_columns(lines), MATRIX_COLUMNS)
+    out = out_dir or fresh_dir(spark, "published-matrices")
+    published = {
+        "basket_analysis": (matrices.basket_matrix(lines), "purchase_id", "line_count"),
+        "basket_mean": (matrices.basket_matrix_mean(lines), "purchase_id", "mean_quantity"),
+        "recommendation_engine_analysis": (matrices.user_product_matrix(lines), "user_id", "quantity"),
+    }
+    found = None
+    for name, (cells, key, value) in published.items():
+        path = os.path.join(out, name)
+        write_wide_lines(wide_matrix(cells, key, value, ids, include_key), path)
+        back = read_wide_matrix(spark, path).select(F.lit(name).alias("matrix"), "*")
+        found = back if found is None else found.unionByName(back)
+    return found
+
+
 def product_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_cooccurrence(_lines(spark, data_dir))
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.session import fresh_dir
+
 # A quoted empty field is read as this marker and then turned back into the
 # empty string, so that it is not confused with the unquoted empty null field.
 EMPTY_MARK = "\u0000empty\u0000"
@@ -44,6 +46,26 @@ READ_OPTIONS = {
 }
 
 
+#: Texts that files from other tools write for a missing value.
+MISSING_TEXTS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+TYPE_PATTERNS = {
+    "bigint": r"^-?[0-9]+$",
+    "double": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$",
+}
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder of the session's work folder and read back."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as CSV part files."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
@@ -62,6 +84,45 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     )
 
 
+def read_texts(spark: SparkSession, path: str, null_values: tuple[str, ...] = MISSING_TEXTS) -> DataFrame:
+    """CSV with a header as text columns; empty fields and ``null_values`` are null."""
+    df = spark.read.options(**{**READ_OPTIONS, "emptyValue": ""}).csv(path)
+    missing = ["", *null_values]
+    return df.select(*[F.when(~F.col(f"`{c}`").isin(missing), F.col(f"`{c}`")).alias(c) for c in df.columns])
+
+
+def infer_types(texts: DataFrame) -> DataFrame:
+    """One row per column of ``texts``: ``column_name``, ``column_pos``, ``inferred_type``,
+    ``null_count`` and ``row_count``.
+
+    The type is the first of bigint, double and timestamp that fits every
+    value of the column, else string. All columns are judged in one pass.
+    """
+
+    def fits(c: str) -> list:
+        value = F.col(f"`{c}`")
+        return [
+            F.coalesce(F.bool_and(F.when(value.isNotNull(), value.rlike(pattern) & value.try_cast(kind).isNotNull())), F.lit(False)).alias(kind)
+            for kind, pattern in TYPE_PATTERNS.items()
+        ]
+
+    columns = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("column_pos"), *fits(c), F.count_if(F.col(f"`{c}`").isNull()).alias("null_count"))
+        for i, c in enumerate(texts.columns)
+    ]
+    found = texts.agg(F.array(*columns).alias("c"), F.count(F.lit(1)).alias("row_count")).select(F.explode("c").alias("c"), "row_count")
+    kind = F.when(F.col("c.bigint"), "bigint").when(F.col("c.double"), "double").when(F.col("c.timestamp"), "timestamp").otherwise("string")
+    return found.select("c.column_name", "c.column_pos", kind.alias("inferred_type"), "c.null_count", "row_count")
+
+
+def read_untyped_csv(spark: SparkSession, path: str, null_values: tuple[str, ...] = MISSING_TEXTS) -> tuple[DataFrame, DataFrame]:
+    """CSV with a header but no declared schema: the typed table, and what :func:`infer_types` found."""
+    texts = read_texts(spark, path, null_values)
+    types = staged(infer_types(texts), "csv-types")
+    kinds = {r.column_name: r.inferred_type for r in types.collect()}
+    return texts.select(*[F.col(f"`{c}`").cast(kinds[c]).alias(c) for c in texts.columns]), types
+
+
 def write_ordered(df: DataFrame, path: str, keys: list[str]) -> None:
     """Write ``df`` as Parquet in ascending key order: a global range-
     partitioned sort, so part ``i`` holds keys before part ``i + 1`` and each
