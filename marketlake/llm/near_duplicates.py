@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import components
@@ -138,15 +138,15 @@ def compare_block(docs: list[tuple[int, int, int, np.ndarray]], similarity: floa
 
 
 def exact_links(df: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
-    """Links inside each candidate component, compared exactly in blocks of ``BLOCK`` classes.
+    """Links inside each candidate component, compared exactly in blocks of about ``BLOCK`` classes.
 
     ``members`` holds ``node``, ``component`` and ``copies``. A component larger
     than a block is compared block against block, spread over many tasks.
     """
-    order = Window.partitionBy("component").orderBy("node")
-    placed = members.withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK))
-    blocks = placed.groupBy("component").agg((F.max("block") + 1).alias("blocks"))
-    placed = placed.join(blocks, "component").select(F.col("node").alias("doc"), "component", "copies", "block", "blocks")
+    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = members.join(blocks, "component").select(
+        F.col("node").alias("doc"), "component", "copies", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"), "blocks"
+    )
     source = df.select(F.col("doc_id").cast("long").alias("doc"), "text").join(placed, "doc").select("doc", "component", "copies", "block", "blocks", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
