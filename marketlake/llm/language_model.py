@@ -166,7 +166,9 @@ def _most_frequent(words: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray
 
 def train(df: DataFrame, words: DataFrame) -> dict:
     """Everything a task needs to score texts; its size does not grow with the corpus."""
-    classes, _ = _most_frequent(words, CLASSES - 2)
+    # Words of equal count are taken in the order of their hashes, so a tie never leaves all of them out.
+    top = words.orderBy(F.desc(F.col("n0") + F.col("n1")), "key").limit(CLASSES - 2)
+    classes = np.sort(top.select("key").toArrow()["key"].to_numpy())
     estimates, tuning = count_pairs(df, classes)
     rest = words.where(~F.col("key").isin(classes.tolist())) if len(classes) else words
     levels = rest.groupBy(F.least("n0", F.lit(LEVELS)).alias("level")).agg(F.avg("n0").alias("n"), F.sum("n1").alias("tuning")).toPandas()

@@ -133,6 +133,14 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     assert sums[0] > 0.95 * sums[1]
 
 
+def test_language_model_learns_pairs_of_equally_frequent_words(spark):
+    cycle = [f"w{i}" for i in range(600)]
+    df = spark.createDataFrame([(i, " ".join(cycle[i * 7 :] + cycle[: i * 7])) for i in range(60)], "doc_id long, text string")
+    scores = language_model.score(df, F.col("doc_id") % 5 != 1, F.col("doc_id") % 10 == 0)
+    sums = scores.where("doc_id % 5 = 1").agg(F.sum("score"), F.sum("base_score")).first()
+    assert sums[0] > 0.5 * sums[1]
+
+
 def test_mixture_is_a_distribution(spark, docs):
     trained = docs.select("text", (F.col("doc_id") % 3 == 0).cast("int").alias("part"))
     counts = language_model.count_words(trained)
