@@ -6,16 +6,14 @@ at all, and an equal share for every word. The mixture weights depend on how
 often the word before it occurred, and are learned by expectation-maximisation
 on documents whose counts are deleted from the estimates.
 
-Pairs are counted between word classes: each of the most frequent words is a
-class of its own, all others form one. That bounds the pair table whatever the
-size of the corpus, so every task holds it. The word counts grow with the
-corpus and are never gathered in one place: each task knows the most frequent
-words, and a join counts all others.
+All words and all pairs of neighbouring words are counted. Both tables grow
+with the corpus and are never gathered in one place: each task knows the most
+frequent words and pairs, and joins count all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.staging import stage
-from marketlake.llm.words import Words, slices, word_hashes
+from marketlake.llm.words import Words, mix, slices, word_hashes
 
-CLASSES = 512
-REST, END = 0, 1
+#: Stands for the end of a text among the hashes of words.
+END = 0
 EM_ROUNDS = 40
+#: Words and pairs that every task knows; they save joins and change no score.
 FREQUENT_WORDS = 1 << 20
-HELD_WORDS = 1 << 20
-#: Occurrences up to which rare words are told apart when the weights are learned.
-LEVELS = 64
+FREQUENT_PAIRS = 1 << 20
+HELD_KEYS = 1 << 21
 SMOOTHING = 0.5
 
 
@@ -67,16 +65,28 @@ def _by_part(counts: DataFrame) -> DataFrame:
     )
 
 
-def count_words(df: DataFrame) -> DataFrame:
-    """Counts of every word of ``df`` (``text``, ``part``) by the hash of the word."""
+def tokens(words: Words) -> np.ndarray:
+    """Hashes of all tokens after a leading end mark; each text closes with an end mark.
+
+    So the token before place ``i`` of the texts is at ``i``, and the token itself at ``i + 1``.
+    """
+    return np.append(END, np.insert(words.hashes.view(np.int64), words.offsets[1:], END))
+
 
+def pair_keys(chain: np.ndarray) -> np.ndarray:
+    """One hash for every two neighbours in ``chain``."""
+    chain = chain.view(np.uint64)
+    return mix(mix(chain[:-1] + np.uint64(1)) + chain[1:]).view(np.int64)
+
+
+def _count(df: DataFrame, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[list] = [[], []]
         for part, words in _texts_by_part(batches):
-            found[part].append(np.unique(words.hashes.view(np.int64), return_counts=True))
-            if sum(len(w[0]) for w in found[part]) > 2 * HELD_WORDS:
+            found[part].append(np.unique(keys_of(words), return_counts=True))
+            if sum(len(w[0]) for w in found[part]) > 2 * HELD_KEYS:
                 found[part] = [_sum_by_key(found[part])]
-                if len(found[part][0][0]) > HELD_WORDS:
+                if len(found[part][0][0]) > HELD_KEYS:
                     yield from _emit(found[part][0][0], part, found[part][0][1])
                     found[part] = []
         for part in (0, 1):
@@ -87,63 +97,39 @@ def count_words(df: DataFrame) -> DataFrame:
     return _by_part(df.select("text", "part").mapInArrow(run, "key long, part long, n long"))
 
 
-def class_pairs(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of every token and of the one before it; each text closes with an end token.
+def count_words(df: DataFrame) -> DataFrame:
+    """Counts of every word of ``df`` (``text``, ``part``) and of the text end, by hash."""
+    return _count(df, lambda words: tokens(words)[1:])
 
-    ``frequent`` holds the sorted hashes of the words with a class of their own.
-    """
-    keys = words.hashes.view(np.int64)
-    at = np.searchsorted(frequent, keys)
-    own = np.append(frequent, 0)[at] == keys
-    own &= at < len(frequent)
-    tokens = np.insert(np.where(own, at + 2, REST), words.offsets[1:], END)
-    return np.append(END, tokens[:-1])[: len(tokens)], tokens
 
+def count_pairs(df: DataFrame) -> DataFrame:
+    """Counts of every two neighbouring tokens of ``df`` (``text``, ``part``), by the hash of the pair."""
+    return _count(df, lambda words: pair_keys(tokens(words)))
 
-def count_pairs(df: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """Pairs of classes in the estimates and in the tuning texts, as a bounded dense table."""
+
+def _tuning_pairs(df: DataFrame) -> DataFrame:
+    """Pairs of the tuning texts with the hashes of both tokens; a pair may have several rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros((2, CLASSES * CLASSES), np.int64)
-        for part, words in _texts_by_part(batches):
-            before, token = class_pairs(words, frequent)
-            pairs[part] += np.bincount(before * CLASSES + token, minlength=CLASSES * CLASSES)
-        for part in (0, 1):
-            yield from _emit(np.flatnonzero(pairs[part]), part, pairs[part][pairs[part] > 0])
+        for _, words in _texts_by_part(batches):
+            chain = tokens(words)
+            keys, at, n = np.unique(pair_keys(chain), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, chain[at], chain[at + 1], n)], names=["key", "before", "token", "n"])
 
-    found = _by_part(df.select("text", "part").mapInArrow(run, "key long, part long, n long")).toArrow()
-    pairs = np.zeros((2, CLASSES * CLASSES), np.int64)
-    for part in (0, 1):
-        pairs[part, found["key"].to_numpy()] = found[f"n{part}"].to_numpy()
-    return pairs.reshape(2, CLASSES, CLASSES)
+    return df.where("part = 1").select("text", "part").mapInArrow(run, "key long, before long, token long, n long")
 
 
-def context_levels(pairs: np.ndarray) -> np.ndarray:
-    """Frequency bucket of every context: the bit length of its number of occurrences."""
-    return np.ceil(np.log2(pairs.sum(axis=1) + 1)).astype(np.int64)
+def context_level(count: np.ndarray) -> np.ndarray:
+    """Frequency bucket of a context: the bit length of its number of occurrences."""
+    return np.ceil(np.log2(count + 1.0)).astype(np.int64)
 
 
-def mixture_weights(pairs: np.ndarray, tuning: np.ndarray, rare: np.ndarray, rare_tuning: np.ndarray, distinct: int) -> np.ndarray:
-    """Weights by context bucket of the pair, word and equal-share estimates.
+def _context_level(count: Column) -> Column:
+    return F.when(count > 0, F.length(F.bin(count))).otherwise(0)
 
-    ``pairs`` gives the estimates and ``tuning`` the deleted counts. ``rare``
-    holds the occurrences of rare words by level in the estimates, and
-    ``rare_tuning`` how many tuning tokens fall on each level.
-    """
-    following = pairs / np.maximum(pairs.sum(axis=1, keepdims=True), 1)
-    single = pairs.sum(axis=0) / max(pairs.sum(), 1)
-    before, token = np.nonzero(tuning)
-    n = tuning[before, token].astype(np.float64)
-    estimates = np.stack([following[before, token], single[token], np.full(len(n), 1 / (distinct + 1))])
-    rest = token == REST
-    share = rare / max(pairs[:, REST].sum(), 1)
-    spread = rare_tuning / max(rare_tuning.sum(), 1)
-    inside = estimates[:, rest]
-    levels = np.stack([np.outer(inside[0], share), np.outer(inside[1], share), np.outer(inside[2], np.ones(len(share)))])
-    estimates = np.concatenate([estimates[:, ~rest], levels.reshape(3, -1)], axis=1)
-    bucket = context_levels(pairs)[before]
-    bucket = np.concatenate([bucket[~rest], np.repeat(bucket[rest], len(share))])
-    n = np.concatenate([n[~rest], np.outer(n[rest], spread).ravel()])
+
+def mixture_weights(bucket: np.ndarray, estimates: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Weights by context bucket of the pair, word and equal-share ``estimates`` of ``n`` deleted tokens."""
     weights = np.full((64, 3), 1 / 3)
     for _ in range(EM_ROUNDS):
         parts = weights[bucket].T * estimates
@@ -151,79 +137,97 @@ def mixture_weights(pairs: np.ndarray, tuning: np.ndarray, rare: np.ndarray, rar
         # One made-up token per estimate keeps the weights of unused buckets even.
         mass = np.stack([np.bincount(bucket, weights=p, minlength=64) for p in parts], axis=1) + 1 / 3
         weights = mass / mass.sum(axis=1, keepdims=True)
+    # A context that never occurred says nothing of what follows.
+    weights[0, 0] = 0
+    weights[0] /= weights[0].sum()
     return weights
 
 
-def _most_frequent(words: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and counts of the words above a common count, at most ``limit`` of them."""
+def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and counts of the keys above a common count, at most ``limit`` of them."""
     n = F.col("n0") + F.col("n1")
-    sizes = words.groupBy(F.least(n, F.lit(1_000_000)).alias("n")).count().orderBy(F.desc("n")).toPandas()
+    sizes = counts.groupBy(n.alias("n")).count().orderBy(F.desc("n")).toPandas()
     fits = sizes["n"][sizes["count"].cumsum() <= limit]
-    found = words.where(n >= int(fits.min() if len(fits) else 1 << 62)).select("key", n.alias("n")).toArrow()
+    found = counts.where(n >= int(fits.min() if len(fits) else 1 << 62)).select("key", n.alias("n")).toArrow()
     order = np.argsort(found["key"].to_numpy())
     return found["key"].to_numpy()[order], found["n"].to_numpy()[order]
 
 
-def train(df: DataFrame, words: DataFrame) -> dict:
-    """Everything a task needs to score texts; its size does not grow with the corpus."""
-    # Words of equal count are taken in the order of their hashes, so a tie never leaves all of them out.
-    top = words.orderBy(F.desc(F.col("n0") + F.col("n1")), "key").limit(CLASSES - 2)
-    classes = np.sort(top.select("key").toArrow()["key"].to_numpy())
-    estimates, tuning = count_pairs(df, classes)
-    rest = words.where(~F.col("key").isin(classes.tolist())) if len(classes) else words
-    levels = rest.groupBy(F.least("n0", F.lit(LEVELS)).alias("level")).agg(F.avg("n0").alias("n"), F.sum("n1").alias("tuning")).toPandas()
-    distinct = words.where("n0 + n1 > 0").count() + int(estimates.sum() + tuning.sum() > 0)
-    weights = mixture_weights(estimates, tuning, levels["n"].to_numpy(float), levels["tuning"].to_numpy(float), distinct)
-    pairs = estimates + tuning
-    known, counts = _most_frequent(words, FREQUENT_WORDS)
-    tokens = int(pairs.sum())
-    by_context = weights[context_levels(pairs)]
-    following = pairs / np.maximum(pairs.sum(axis=1, keepdims=True), 1)
-    # A context that never occurred says nothing of what follows: its weight goes to the equal share.
-    by_context[pairs.sum(axis=1) == 0] = [0, 0, 1]
-    single = pairs.sum(axis=0) / max(tokens, 1)
-    equal = by_context[:, 2] / (distinct + 1)
-    return {
-        "classes": classes,
-        "mixed": np.log10(by_context[:, :1] * following + by_context[:, 1:2] * single + equal[:, None]),
-        # A rare word with c occurrences after context h has probability c * slope[h] + equal[h].
-        "slope": by_context[:, 0] * following[:, REST] / max(pairs[:, REST].sum(), 1) + by_context[:, 1] / max(tokens, 1),
-        "equal": equal,
-        "words": known,
-        "counts": counts,
-        "tokens": tokens,
-        "distinct": distinct,
-        "ends": int(pairs[:, END].sum()),
-    }
-
-
-def _local_scores(df: DataFrame, model: dict) -> DataFrame:
-    """Scores from the words that the tasks know, and the other words for a join."""
-    sent = df.sparkSession.sparkContext.broadcast(model)
-    schema = "row long, doc_id long, n_tokens long, n_known long, base double, mixed double, words array<long>, before array<int>"
+def train(df: DataFrame, words: DataFrame, pairs: DataFrame) -> dict:
+    """Totals and mixture weights of the model over the counts ``words`` and ``pairs`` of ``df``."""
+    sums = words.agg(F.count("*").alias("distinct"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n0", "n1")]).first()
+    before = words.select(F.col("key").alias("before"), F.col("n0").alias("n_before"))
+    token = words.select(F.col("key").alias("token"), F.col("n0").alias("n_token"))
+    deleted = _tuning_pairs(df).join(before, "before").join(token, "token").join(pairs.select("key", F.col("n0").alias("n_pair")), "key")
+    # Tokens with nearly equal estimates (within a quarter of a power of two) are learned from as one, at their mean.
+    near = [F.round(4 * F.log2(F.col(c) + 1.0)) for c in ("n_before", "n_pair", "n_token")]
+    mean = lambda value: F.sum(F.col("n") * value) / F.sum("n")
+    found = (
+        deleted.groupBy(_context_level(F.col("n_before")).alias("bucket"), *[c.alias(f"near{i}") for i, c in enumerate(near)])
+        .agg(F.sum("n").alias("n"), mean(F.col("n_pair") / F.greatest("n_before", F.lit(1))).alias("pair"), mean(F.col("n_token")).alias("token"))
+        .toPandas()
+    )
+    estimates = np.stack([found["pair"].to_numpy(float), found["token"].to_numpy(float) / max(sums.n0, 1), np.full(len(found), 1 / (sums.distinct + 1))])
+    weights = mixture_weights(found["bucket"].to_numpy(np.int64), estimates, found["n"].to_numpy(float))
+    return {"tokens": sums.n0 + sums.n1, "distinct": sums.distinct, "weights": weights}
+
+
+def log_probability(model: dict, pair: np.ndarray, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Log10 probability of tokens by the counts of the pair, the token before and the token."""
+    by_pair, by_word, equal = model["weights"][context_level(before)].T
+    return np.log10(by_pair * pair / np.maximum(before, 1) + by_word * token / max(model["tokens"], 1) + equal / (model["distinct"] + 1))
+
+
+def _log_probability(model: dict, pair: Column, before: Column, token: Column) -> Column:
+    """``log_probability`` on columns."""
+    scale = model["weights"] / [1, max(model["tokens"], 1), model["distinct"] + 1]
+    by_pair, by_word, equal = (F.get(F.expr(f"array({', '.join(f'{x!r}D' for x in w.tolist())})"), _context_level(before)) for w in scale.T)
+    return F.log10(by_pair * pair / F.greatest(before, F.lit(1)) + by_word * token + equal)
+
+
+def _look_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Count of each key in ``table`` and whether it is there."""
+    at = np.searchsorted(table[0], keys)
+    known = (np.append(table[0], 0)[at] == keys) & (at < len(table[0]))
+    return np.where(known, np.append(table[1], 0)[at], 0), known
+
+
+def _local_scores(df: DataFrame, model: dict, words: tuple, pairs: tuple) -> DataFrame:
+    """Scores from the counts that the tasks know, and the other tokens for joins.
+
+    ``pairs`` holds tokens that only lack the count of their pair, ``rare``
+    those that lack the count of a word.
+    """
+    sent = df.sparkSession.sparkContext.broadcast((model, words, pairs))
+    schema = (
+        "row long, doc_id long, n_tokens long, n_known long, base double, mixed double, "
+        "pairs array<struct<key: long, n_before: long, n_token: long>>, rare array<struct<key: long, before: long, token: long>>"
+    )
+    names = ["row", "doc_id", "n_tokens", "n_known", "base", "mixed", "pairs", "rare"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = sent.value, TaskContext.get().partitionId() << 40
+        (model, known_words, known_pairs), row = sent.value, TaskContext.get().partitionId() << 40
         smooth = model["tokens"] + SMOOTHING * (model["distinct"] + 1)
         for batch in batches:
             for start, stop in slices(batch.column(1)):
                 words = word_hashes(batch.column(1).slice(start, stop - start))
                 texts = stop - start
-                before, token = class_pairs(words, model["classes"])
-                ends = words.offsets[1:] + np.arange(texts)
-                keys = np.insert(words.hashes.view(np.int64), words.offsets[1:], 0)
-                at = np.searchsorted(model["words"], keys)
-                count = np.append(model["counts"], 0)[at]
-                known = (np.append(model["words"], 0)[at] == keys) & (at < len(model["words"]))
-                count[ends], known[ends] = model["ends"], True
+                chain = tokens(words)
+                keys = pair_keys(chain)
+                count, known = _look_up(chain, known_words)
+                pair, found = _look_up(keys, known_pairs)
+                before, token, both = count[:-1], count[1:], known[:-1] & known[1:]
                 sums = np.zeros((3, len(keys) + 1))
-                sums[0, 1:] = known & (count > 0)
-                sums[1, 1:] = np.where(known, np.log10((count + SMOOTHING) / smooth), 0)
-                rare = np.log10(count * model["slope"][before] + model["equal"][before])
-                sums[2, 1:] = np.where(known, np.where(token == REST, rare, model["mixed"][before, token]), 0)
-                bounds = np.append(0, ends + 1)
+                sums[0, 1:] = both & (token > 0)
+                sums[1, 1:] = np.where(both, np.log10((token + SMOOTHING) / smooth), 0)
+                sums[2, 1:] = np.where(both & found, log_probability(model, pair, before, token), 0)
+                bounds = np.append(0, words.offsets[1:] + np.arange(texts) + 1)
                 n, plain, mixed = np.diff(np.cumsum(sums, axis=1)[:, bounds], axis=1)
-                rest = pa.array(np.append(0, np.cumsum(~known))[bounds].astype(np.int32))
+
+                def lists(which: np.ndarray, **columns: np.ndarray) -> pa.Array:
+                    inside = pa.StructArray.from_arrays([pa.array(c[which]) for c in columns.values()], names=list(columns))
+                    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(which))[bounds].astype(np.int32)), inside)
+
                 columns = [
                     pa.array(np.arange(row, row + texts)),
                     batch.column(0).slice(start, texts),
@@ -231,11 +235,11 @@ def _local_scores(df: DataFrame, model: dict) -> DataFrame:
                     pa.array(n.astype(np.int64)),
                     pa.array(plain),
                     pa.array(mixed),
-                    pa.ListArray.from_arrays(rest, pa.array(keys[~known])),
-                    pa.ListArray.from_arrays(rest, pa.array(before[~known].astype(np.int32))),
+                    lists(both & ~found, key=keys, n_before=before, n_token=token),
+                    lists(~both, key=keys, before=chain[:-1], token=chain[1:]),
                 ]
                 row += texts
-                yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return df.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
@@ -254,18 +258,23 @@ def score(df: DataFrame, training: Column, tuning: Column) -> DataFrame:
     """
     trained = df.where(training).select("text", F.when(tuning, 1).otherwise(0).alias("part"))
     words = stage(count_words(trained), "word-counts")
-    model = train(trained, words)
-    local = stage(_local_scores(df, model), "word-scores")
-
-    contexts = F.array(*[F.struct(F.lit(float(s)).alias("slope"), F.lit(float(e)).alias("equal")) for s, e in zip(model["slope"], model["equal"], strict=True)])
-    rest = local.select("row", F.explode(F.arrays_zip("words", "before")).alias("w")).select("row", F.col("w.words").alias("key"), F.get(contexts, F.col("w.before")).alias("h"))
-    found = rest.join(words.select("key", (F.col("n0") + F.col("n1")).alias("c")), "key", "left")
-    c = F.coalesce("c", F.lit(0))
-    plain = F.log10((c + SMOOTHING) / (model["tokens"] + SMOOTHING * (model["distinct"] + 1)))
+    pairs = stage(count_pairs(trained), "pair-counts")
+    model = train(trained, words, pairs)
+    local = stage(_local_scores(df, model, _most_frequent(words, FREQUENT_WORDS), _most_frequent(pairs, FREQUENT_PAIRS)), "word-scores")
+
+    n = F.col("n0") + F.col("n1")
+    rare = local.select("row", F.inline("rare"))
+    for word in ("before", "token"):
+        rare = rare.join(words.select(F.col("key").alias(word), n.alias(f"n_{word}")), word, "left")
+    counted = rare.select("row", "key", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_before", "n_token")], F.lit(True).alias("rare"))
+    rest = local.select("row", F.inline("pairs")).withColumn("rare", F.lit(False)).unionByName(counted)
+    found = rest.join(pairs.select("key", n.alias("n_pair")), "key", "left")
+    plain = F.log10((F.col("n_token") + SMOOTHING) / (model["tokens"] + SMOOTHING * (model["distinct"] + 1)))
+    mixed = _log_probability(model, F.coalesce("n_pair", F.lit(0)), F.col("n_before"), F.col("n_token"))
     sums = found.groupBy("row").agg(
-        F.count(F.when(c > 0, 1)).alias("n"), F.sum(plain).alias("p"), F.sum(F.log10(c * F.col("h.slope") + F.col("h.equal"))).alias("m")
+        F.count(F.when(F.col("rare") & (F.col("n_token") > 0), 1)).alias("n"), F.sum(F.when(F.col("rare"), plain)).alias("p"), F.sum(mixed).alias("m")
     )
-    return local.drop("words", "before").join(sums, "row", "left").select(
+    return local.drop("pairs", "rare").join(sums, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("n", F.lit(0))).alias("n_known"),

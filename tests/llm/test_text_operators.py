@@ -133,24 +133,34 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     assert sums[0] > 0.95 * sums[1]
 
 
-def test_language_model_learns_pairs_of_equally_frequent_words(spark):
-    cycle = [f"w{i}" for i in range(600)]
+@pytest.mark.parametrize(("size", "share"), [(600, 0.5), (3000, 0.3)])
+def test_language_model_learns_pairs_of_equally_frequent_words(spark, size, share):
+    cycle = [f"w{i}" for i in range(size)]
     df = spark.createDataFrame([(i, " ".join(cycle[i * 7 :] + cycle[: i * 7])) for i in range(60)], "doc_id long, text string")
     scores = language_model.score(df, F.col("doc_id") % 5 != 1, F.col("doc_id") % 10 == 0)
     sums = scores.where("doc_id % 5 = 1").agg(F.sum("score"), F.sum("base_score")).first()
-    assert sums[0] > 0.5 * sums[1]
+    assert sums[0] > share * sums[1]
 
 
-def test_mixture_is_a_distribution(spark, docs):
+def test_joined_counts_score_like_known_ones(docs, monkeypatch):
+    train, tune = F.col("doc_id") % 4 != 1, F.col("doc_id") % 8 == 0
+    known = {r.doc_id: r for r in language_model.score(docs, train, tune).collect()}
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 40)
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 5)
+    for r in language_model.score(docs, train, tune).collect():
+        assert tuple(r) == pytest.approx(tuple(known[r.doc_id]))
+
+
+def test_mixture_is_a_distribution(docs):
     trained = docs.select("text", (F.col("doc_id") % 3 == 0).cast("int").alias("part"))
-    counts = language_model.count_words(trained)
-    model = language_model.train(trained, counts)
-    rare = {r.key: r.n0 + r.n1 for r in counts.collect() if r.key not in set(model["classes"].tolist())}
-    used = len(model["classes"]) + 2
-    for before in range(1, used):
-        own = (10 ** model["mixed"][before, 1:used]).sum()
-        others = sum(n * model["slope"][before] + model["equal"][before] for n in rare.values())
-        assert own + others + model["equal"][before] == pytest.approx(1)
+    model = language_model.train(trained, language_model.count_words(trained), language_model.count_pairs(trained))
+    chains = [["\n", *words((t or "").translate({i: i + 32 for i in range(65, 91)})), "\n"] for t in TEXTS]
+    counts = Counter(w for chain in chains for w in chain[1:])
+    pairs = Counter(p for chain in chains for p in zip(chain, chain[1:], strict=False))
+    assert (model["tokens"], model["distinct"]) == (sum(counts.values()), len(counts))
+    for before in [*counts, "never seen"]:
+        n = np.array([(pairs[before, token], counts[before], counts[token]) for token in [*counts, "never seen"]])
+        assert (10 ** language_model.log_probability(model, *n.T)).sum() == pytest.approx(1)
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
