@@ -1,11 +1,13 @@
 """Secret scanning: candidate strings, and a random forest that drops false positives.
 
-Any long run of key-like characters with a digit is a candidate. The forest
-judges it by its length, its changes between letters and digits, how much of it
-dictionary words cover, the path of its document, and the words beside it. It
-is trained on labelled findings. Without a labelled table, clear cases label
-themselves: a value assigned to a name such as ``token`` is a secret; numbers,
-addresses and links are not.
+Candidates are any long run of key-like characters with a digit, any value
+assigned to a name such as ``token``, and the password in ``user:password@host``.
+The forest judges them by their length, their changes between letters and
+digits, how much of them dictionary words cover, the path of the document, and
+the words beside them. It is trained on labelled findings. Without a labelled
+table, clear cases label themselves: a quoted or key-like value assigned to a
+credential name and a password before a host are secrets; placeholders,
+numbers, addresses and links are not.
 """
 
 from __future__ import annotations
@@ -18,8 +20,19 @@ from pyspark.sql import functions as F
 from marketlake.llm.staging import stage
 
 KEY_CHARS = r"[A-Za-z0-9+/=_\-]"
-CANDIDATE = rf"(?<!{KEY_CHARS})(?=[A-Za-z+/=_\-]*[0-9]){KEY_CHARS}{{16,}}"
-ASSIGNED = r"""(?i)(token|secret|password|passwd|pwd|api.?key|access.?key|private.?key|credential)s?["']?\s*[:=]+>?\s*["'`]?$"""
+CREDENTIAL = r"(?i:token|secret|password|passwd|pwd|api.?key|access.?key|private.?key|credential)s?"
+ASSIGNMENT = rf"""{CREDENTIAL}["'`]?\s{{0,16}}[:=]{{1,3}}>?\s{{0,16}}"""
+# The first look back is cheap and spares most words of a text the second.
+ASSIGNED_VALUE = rf"""(?<=[:=>\s"'`])(?<=[:=]>?\s{{0,16}}["'`]?)(?<={ASSIGNMENT}["'`]?)(?:{
+    "|".join(rf"(?<={q})(?:[^{q}\r\n]*\\{q}){{0,99}}[^{q}\r\n]+(?={q})" for q in "\"'`")
+}|[^\s"'`]*[^\s"'`,;:=>()\[\]{{}}])"""
+# ``mailto:name@host`` and its like hold an address, not a password.
+LOGIN = r"(?<=[^\s:@]:)(?<!(?i:mailto|mail|sip|sips|xmpp|acct|from|to|cc):)"
+LOGIN_PASSWORD = rf"{LOGIN}[^\s/@]+(?=@[A-Za-z0-9\[])"
+# A run that holds an assignment to a credential name is left to the value after it.
+KEY_RUN = rf"(?<!{KEY_CHARS})(?=[A-Za-z+/=_\-]*[0-9])(?!{KEY_CHARS}*{CREDENTIAL}=){KEY_CHARS}{{16,}}"
+CANDIDATE = f"{LOGIN_PASSWORD}|{ASSIGNED_VALUE}|{KEY_RUN}"
+PLACEHOLDER = r"(?i)^(none|null|nil|true|false|undefined|x+|\*+|\.+|<.*>|\$.*|%.*|\{.*|your\b.*|your_.*)$"
 ADDRESS_BEFORE = r"(@|://)[^\s]*$"
 ADDRESS_AFTER = r"^[^\s]*@"
 CONTEXT_CHARS = 64
@@ -54,8 +67,16 @@ def candidates(df: DataFrame, path: Column) -> DataFrame:
 
 def self_evident() -> Column:
     """1 for findings that are clearly secrets, 0 for clear false positives, else null."""
-    address = F.col("before").rlike(ADDRESS_BEFORE) | F.col("after").rlike(ADDRESS_AFTER)
-    return F.when(F.col("before").rlike(ASSIGNED), 1).when(address | F.col("value").rlike("^[0-9]+$"), 0)
+    before, after, value = F.col("before"), F.col("after"), F.col("value")
+    address = before.rlike(ADDRESS_BEFORE) | after.rlike(ADDRESS_AFTER)
+    clear = before.rlike("""["'`]$""") | value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+    assigned = before.rlike(rf"""{ASSIGNMENT}["'`]?$""")
+    return (
+        F.when(before.rlike(f"{LOGIN}$") & after.startswith("@"), 1)
+        .when(assigned & value.rlike(PLACEHOLDER), 0)
+        .when(assigned, F.when(clear, 1))
+        .when(address | value.rlike("^[0-9]+$"), 0)
+    )
 
 
 def describe(findings: DataFrame) -> DataFrame:
@@ -95,7 +116,8 @@ def scan(df: DataFrame, path: Column | None = None, labels: DataFrame | None = N
     ``path`` tells where a document comes from. ``labels`` may give labelled
     findings (``value``, ``label``: 1 for a secret); otherwise clear cases
     serve. Returns ``doc_id``, ``start`` (code points before it), ``length``,
-    ``value`` and ``is_secret``. Null and empty texts have no findings, an
+    ``value`` and ``is_secret``. A labelled finding keeps its label; the forest
+    decides on all others. Null and empty texts have no findings, an
     empty table gives no rows, and repeated rows repeat their findings. If all
     labels agree, unlabelled findings take the same label; if there are none,
     every finding counts as a secret.
@@ -117,7 +139,7 @@ def scan(df: DataFrame, path: Column | None = None, labels: DataFrame | None = N
         sample = vectors.transform(described.where(F.col("label").isNotNull() & (draw < share)))
         forest = RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=TREE_DEPTH, seed=5)
         verdict = forest.fit(sample.select("label", "features")).transform(vectors.transform(described))
-    return verdict.select("doc_id", "start", F.col("length").cast("long").alias("length"), "value", (F.col("prediction") == 1).alias("is_secret"))
+    return verdict.select("doc_id", "start", F.col("length").cast("long").alias("length"), "value", (F.coalesce("label", "prediction") == 1).alias("is_secret"))
 
 
 def mask(df: DataFrame, findings: DataFrame) -> DataFrame:

@@ -255,6 +255,24 @@ def test_secrets_are_found_and_masked(spark, docs, empty):
     assert secrets.scan(empty).count() == 0
 
 
+def test_short_and_wordlike_credentials_are_masked(spark):
+    # Credentials, hosts and addresses made up for this test.
+    texts = {
+        'password = "Winter2024x"': 'password = "[SECRET]"',
+        'api_key = "qWzRtYpLkJhGfDsAxCvB"': 'api_key = "[SECRET]"',
+        'password = "a8F!k2#Lm9$Qz7&Wp4" # old': 'password = "[SECRET]" # old',
+        '{"Password": "say \\"hi\\" twice", "n": 1}': '{"Password": "[SECRET]", "n": 1}',
+        "export API_TOKEN=ab12cd34ef56ab78; run": "export API_TOKEN=[SECRET]; run",
+        "postgres://app:Zx81kQpL0vRt92MnBs@db.example/x": "postgres://app:[SECRET]@db.example/x",
+        "redis://:h!1@cache.example": "redis://:[SECRET]@cache.example",
+        "see mailto:jo@example.org or https://example.org/a1b2c3d4e5f6a7b8": None,
+        'password = "${DB_PASSWORD}" and order 4012888888881881': None,
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secrets.mask(df, secrets.scan(df)).collect()}
+    assert masked == {i: after or before for i, (before, after) in enumerate(texts.items())}
+
+
 def test_shards_are_even_and_keep_groups(spark, docs, empty):
     link = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
     out = sharding.assign_shards(docs, link, shards=4).collect()
