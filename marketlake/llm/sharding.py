@@ -2,7 +2,9 @@
 
 Documents start in a shard drawn from their id. In every round each document
 looks where most documents of its link groups are and asks to move there; a
-shard admits as many as its quota leaves room for. At the end the documents,
+shard admits as many as its quota leaves room for. Groups that would fill a
+good part of a shard, or several, do not take part: they are laid out whole, one
+after the other. At the end the documents, these groups first and the others
 ordered by shard and link group, are cut into runs of equal length, so counts
 differ by one at most and only groups at a cut are divided.
 """
@@ -81,10 +83,13 @@ def assign_shards(df: DataFrame, link: Column, shards: int = SHARDS) -> DataFram
         df.select(F.col("doc_id").cast("long"), (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data.cast("binary")).alias("text_crc32"), link.alias("link")),
         "shard-documents",
     )
-    labels = propagate(documents.where("link is not null").select(F.col("doc_id").alias("doc"), "link"), shards)
-    placed = documents.join(labels, documents.doc_id == labels.doc, "left").select(
-        "doc_id", "size", "text_crc32", "link", F.coalesce("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).alias("label")
-    )
+    # Fewer than four groups a shard can be this large.
+    sizes = documents.where("link is not null").groupBy("link").agg(F.count("*").alias("n"))
+    large = stage(sizes.where(F.col("n") * 4 * shards > documents.count()).select("link", F.lit(True).alias("large")), "large-groups")
+    documents = documents.join(F.broadcast(large), "link", "left")
+    labels = propagate(documents.where("link is not null and large is null").select(F.col("doc_id").alias("doc"), "link"), shards)
+    label = F.when(F.col("large"), -1).otherwise(F.coalesce("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")))
+    placed = documents.join(labels, documents.doc_id == labels.doc, "left").select("doc_id", "size", "text_crc32", "link", label.alias("label"))
     in_order = ranked(placed, "label", "link", "doc_id")
     shard = F.expr(f"rank * {shards} div total").cast("int")
     return in_order.withColumn("shard", shard).select(

@@ -286,6 +286,14 @@ def test_shards_are_even_and_keep_groups(spark, docs, empty):
     assert sharding.assign_shards(empty, link).count() == 0
 
 
+def test_a_group_larger_than_a_shard_fills_whole_shards(spark):
+    df = spark.range(4800).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "same").otherwise(F.col("id").cast("string")).alias("text"))
+    out = sharding.assign_shards(df, F.col("text"), shards=16)
+    sizes = {r.shard: (r.n, r.linked) for r in out.groupBy("shard").agg(F.count("*").alias("n"), F.count_if(F.col("doc_id") % 3 == 0).alias("linked")).collect()}
+    assert {n for n, _ in sizes.values()} == {300}
+    assert sum(linked > 0 for _, linked in sizes.values()) <= 7
+
+
 def test_chat_round_trip_and_role_order(spark):
     # Made up for this test: turns that imitate control strings, odd roles, ties and nulls.
     rows = [
