@@ -30,8 +30,7 @@ TREES = 32
 DEPTH = 8
 RECALL = 0.999
 BLOCK = 256
-# Pairs that share a branch but agree in fewer slots than this are chance meetings.
-LEAST_AGREEMENT = 0.35
+SIGNATURE_BLOCK = 2048
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32) | np.uint32(1)
@@ -46,6 +45,11 @@ def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int
     return length
 
 
+def least_agreement(similarity: float) -> float:
+    """Share of equal slots that two signatures of this similarity reach but for five standard deviations."""
+    return max(0.0, similarity - 5 * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5)
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """One byte of the smallest hash value under each of the hash functions."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
@@ -78,8 +82,63 @@ def shingle_classes(df: DataFrame) -> DataFrame:
     return df.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, class binary, signature binary")
 
 
-def candidate_edges(classes: DataFrame, length: int) -> DataFrame:
-    """Edges from each class (``doc``, ``signature``) to the first class on its branch of each trie."""
+def _roots(signatures: np.ndarray, least: float) -> np.ndarray:
+    """First row that each row of ``signatures`` reaches over pairs that agree in this share of slots."""
+    root = np.arange(len(signatures))
+    for i in range(len(signatures) - 1):
+        found = np.flatnonzero((signatures[i + 1 :] == signatures[i]).mean(axis=1) >= least) + i + 1
+        if (root[found] != root[i]).any():
+            joined = np.unique(np.append(root[found], root[i]))
+            root[np.isin(root, joined)] = joined[0]
+    return root
+
+
+def _edges_among(loose: DataFrame, least: float) -> DataFrame:
+    """Edges between rows of ``loose`` (``doc``, ``first``, ``signature``) with the same ``first`` that agree.
+
+    Large groups are compared block against block, spread over many tasks.
+    """
+    groups = loose.groupBy("first").agg(F.ceil(F.count("*") / SIGNATURE_BLOCK).alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    placed = loose.join(groups, "first").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+    units = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "first", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "doc", "signature"
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unit, docs, signatures = None, [], []
+
+        def edges() -> pa.RecordBatch:
+            names = np.array(docs, np.int64)
+            root = _roots(np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, TREES * DEPTH), least)
+            joined = root != np.arange(len(root))
+            return pa.RecordBatch.from_arrays([pa.array(names[joined]), pa.array(names[root[joined]])], names=["src", "dst"])
+
+        for batch in batches:
+            *keys, doc, own_signature = (column.to_pylist() for column in batch.columns)
+            for own, d, s in zip(zip(*keys, strict=True), doc, own_signature, strict=True):
+                if own != unit:
+                    if docs:
+                        yield edges()
+                    unit, docs, signatures = own, [], []
+                docs.append(d)
+                signatures.append(s)
+        if docs:
+            yield edges()
+
+    dealt = units.repartition("first", "a", "b").sortWithinPartitions("first", "a", "b", "doc")
+    return dealt.mapInArrow(compare, "src long, dst long")
+
+
+def candidate_edges(classes: DataFrame, length: int, similarity: float = SIMILARITY) -> DataFrame:
+    """Edges that join all classes (``doc``, ``signature``) which share a branch and look similar.
+
+    Each class is compared with the first on its branch of each trie. Two
+    similar classes may both differ from that one, so all that are not clearly
+    close to it are compared with each other too.
+    """
+    least = least_agreement(similarity)
+    # If one of two similar classes agrees with the first in under half of ``least``, the other stays below ``loose``.
+    loose = least / 2 + 1 - least
 
     def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = np.arange(TREES, dtype=np.uint64)
@@ -94,15 +153,17 @@ def candidate_edges(classes: DataFrame, length: int) -> DataFrame:
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, TREES * DEPTH) for i in (2, 3))
-            near = (a == b).mean(axis=1) >= LEAST_AGREEMENT
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["src", "dst"]).filter(pa.array(near))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array((a == b).mean(axis=1))], names=["doc", "first", "agreement"])
 
     rows = classes.select("doc", "signature").mapInArrow(branches, "doc long, branch long")
     first = rows.groupBy("branch").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
     edges = rows.join(first, "branch").where("doc != first").select("doc", "first").distinct()
     other = classes.select(F.col("doc").alias("first"), F.col("signature").alias("first_signature"))
     both = edges.join(classes.select("doc", "signature"), "doc").join(other, "first")
-    return both.select("doc", "first", "signature", "first_signature").mapInArrow(agree, "src long, dst long")
+    compared = both.select("doc", "first", "signature", "first_signature").mapInArrow(agree, "doc long, first long, agreement double")
+    compared = stage(compared, "branch-heads")
+    among = _edges_among(compared.where(F.col("agreement") < loose).join(classes.select("doc", "signature"), "doc").select("doc", "first", "signature"), least)
+    return compared.where(F.col("agreement") >= least / 2).select(F.col("doc").alias("src"), F.col("first").alias("dst")).unionByName(among)
 
 
 def compare_block(docs: list[tuple[int, int, int, np.ndarray]], similarity: float, across: bool) -> Iterator[tuple[int, int, int]]:
@@ -197,7 +258,7 @@ def near_duplicates(df: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     documents = stage(shingle_classes(df), "shingle-classes")
     grouped = documents.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
     classes = stage(grouped, "classes")
-    candidates = components(candidate_edges(classes, prefix_length(similarity)))
+    candidates = components(candidate_edges(classes, prefix_length(similarity), similarity))
     members = candidates.join(classes.select(F.col("doc").alias("node"), "copies"), "node")
     links = stage(exact_links(df, members, similarity), "exact-links")
     groups = components(links.select(F.col("doc").alias("src"), F.col("root").alias("dst")))

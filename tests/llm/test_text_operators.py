@@ -199,6 +199,19 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in out} == {(0, 14)}
 
 
+@pytest.mark.parametrize("block", [2048, 1])
+def test_near_copies_meet_on_a_branch_headed_by_another_text(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "SIGNATURE_BLOCK", block, raising=False)
+    # Signatures made up for this test: 1 and 2 share only branches whose first text, 0, differs from both elsewhere.
+    rng = np.random.default_rng(2)
+    head, one = (rng.integers(0, 256, (near_duplicates.TREES, near_duplicates.DEPTH), np.uint8) for _ in range(2))
+    two = one.copy()
+    two[5:, 0] += 1
+    head[:5] = one[:5]
+    df = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate((head, one, two))], "doc long, signature binary")
+    assert {tuple(sorted(r)) for r in near_duplicates.candidate_edges(df, 7).collect()} == {(1, 2)}
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [[int(x) for x in rng.integers(-9, 9, 40)] for _ in range(300)]
