@@ -1,9 +1,9 @@
 """Near-duplicate documents by the Jaccard similarity of their word 5-grams.
 
-Each set of 5-grams gets a MinHash signature that is cut into the branches of
-32 prefix tries (an LSH forest). Documents that share a prefix are candidates.
-The prefix starts at full length and is shortened until a pair at the threshold
-is found with the wanted probability. Candidates are then compared exactly.
+Each set of 5-grams gets a MinHash signature that is cut into 32 bands, the
+branches. Documents that share the start of a band are candidates. Its length is
+the same for all: the longest at which a pair at the threshold is found with the
+wanted probability. Candidates are then compared exactly.
 
 Texts with equal 5-gram sets are one class from the start, so copies never
 form pairs. Exact comparison works on blocks of classes and returns counts and
