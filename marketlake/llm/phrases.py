@@ -2,13 +2,13 @@
 
 All phrases are counted exactly, from the suffixes of the texts: at each word begins
 a suffix, of which the first three words matter. Their tree is never built whole. It
-is partitioned vertically by the first two words: the prefixes are dealt to as many
-groups as keep each within a budget of suffixes, and every group builds its own
-subtrees, whose leaves are the phrases of three words. Each leaf holds its total, and
-the total of a phrase of two words is the sum of its leaves.
+is partitioned vertically: the suffixes are dealt by their first two words to as many
+groups as keep each within a budget, and every group builds its own subtrees, whose
+leaves hold the totals.
 
-Words too rare for any phrase end a suffix, so most of the tree is never sent. A bit
-map of fixed size tells the frequent words; should it fill up on a very large
+Subtrees are first cut off after two words. Only branches that are frequent themselves
+are then read one word further, so most of the tree is never sent. Bit maps of fixed
+size tell which words and pairs are frequent; should one fill up on a very large
 vocabulary, more suffixes are sent and the counts stay the same.
 """
 
@@ -35,6 +35,7 @@ MAP_BITS = 26
 GROUP_SUFFIXES = 2_000_000
 WAITING_SUFFIXES = 2_000_000
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[list(PIECE_ENDS)] = 10
@@ -85,67 +86,94 @@ def word_counts(df: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     return counted.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")).where(F.col("word").isNull() | (F.col("n") >= min_count))
 
 
-def _word_map(words: DataFrame) -> np.ndarray:
-    """One bit for every value of the highest ``MAP_BITS`` bits of the words' hashes."""
-    place = F.shiftrightunsigned("hash", 64 - MAP_BITS)
-    cells = words.groupBy(F.shiftright(place, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash, {64 - MAP_BITS}) & 63))")).alias("bits"))
+def _bit_map(hashes: DataFrame) -> np.ndarray:
+    """One bit for every value of the highest ``MAP_BITS`` bits of column ``hash``, as bytes."""
+    place = f"shiftrightunsigned(hash, {64 - MAP_BITS})"
+    cells = hashes.groupBy(F.expr(f"shiftright({place}, 6)").alias("cell")).agg(F.expr(f"bit_or(shiftleft(1L, int({place} & 63)))").alias("bits"))
     found = cells.toArrow()
     bits = np.zeros(1 << (MAP_BITS - 6), np.int64)
     bits[found.column("cell").to_numpy()] = found.column("bits").to_numpy()
-    return np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
+    return bits.view(np.uint8)
 
 
-def _suffixes(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The first three words of every suffix with at least two; 0 where the third is missing."""
+def _marked(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    place = hashes >> np.uint64(64 - MAP_BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).view(bool)
+
+
+def _joined(hashes: list[np.ndarray]) -> np.ndarray:
+    """One hash for each phrase, given the hashes of its words."""
+    whole = hashes[0]
+    for word in hashes[1:]:
+        whole = mix(whole * _BASE + word)
+    return whole
+
+
+def _suffixes(words: Words, frequent: np.ndarray, pairs: np.ndarray | None) -> list[np.ndarray]:
+    """The first two words of every suffix; with the map ``pairs`` the first three."""
     hashes = words.hashes
-    if len(hashes) < 2:
-        return (np.empty(0, np.uint64),) * 3
-    piece = np.cumsum(words.data == 10)[words.starts] + np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
-    common = frequent[hashes >> np.uint64(64 - MAP_BITS)]
-    joined = (piece[1:] == piece[:-1]) & common[1:] & common[:-1]
-    third = np.zeros(len(joined), np.uint64)
-    third[:-1] = np.where(joined[1:], hashes[2:], 0)
-    at = np.flatnonzero(joined)
-    return hashes[at], hashes[at + 1], third[at]
-
-
-def _combined(waiting: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Equal suffixes as one row with their number, suffixes of one prefix next to each other."""
-    first, second, third = (np.concatenate(c) for c in zip(*waiting, strict=True))
-    order = np.argsort((mix(first ^ mix(second)) & ~np.uint64(0xFFFFFF)) | (third & np.uint64(0xFFFFFF)))
-    first, second, third = first[order], second[order], third[order]
+    piece = np.cumsum(words.data == 10, dtype=np.int32)[words.starts] + np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
+    common = _marked(hashes, frequent)
+    together = (piece[1:] == piece[:-1]) & common[1:] & common[:-1]
+    if pairs is None:
+        at = np.flatnonzero(together)
+        return [hashes[at], hashes[at + 1]]
+    together &= _marked(_joined([hashes[:-1], hashes[1:]]), pairs)
+    at = np.flatnonzero(together[1:] & together[:-1])
+    return [hashes[at], hashes[at + 1], hashes[at + 2]]
+
+
+def _combined(waiting: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """Equal suffixes as one row with their number."""
+    words = [np.concatenate(c) for c in zip(*waiting, strict=True)]
+    order = np.argsort(_joined(words))
+    words = [w[order] for w in words]
     new = np.ones(len(order), bool)
-    new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1]) | (third[1:] != third[:-1])
+    new[1:] = np.any([w[1:] != w[:-1] for w in words], axis=0)
     heads = np.flatnonzero(new)
     n = np.diff(np.append(heads, len(order)))
-    return pa.RecordBatch.from_arrays([*(pa.array(c[heads].view(np.int64)) for c in (first, second, third)), pa.array(n)], names=["w1", "w2", "w3", "n"])
+    columns = {f"w{i}": pa.array(w[heads].view(np.int64)) for i, w in enumerate(words, 1)}
+    return pa.RecordBatch.from_pydict(columns | {"n": pa.array(n)})
+
 
+def _with_hash(pairs: DataFrame) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = _joined([batch.column(i).to_numpy().view(np.uint64) for i in (0, 1)])
+            yield pa.RecordBatch.from_pydict({"hash": pa.array(whole.view(np.int64))})
 
-def phrase_counts(df: DataFrame, words: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """``w1``, ``w2``, ``w3`` (hashes; 0 for a phrase of two words) and ``a``, the number
-    of occurrences, of all phrases with at least ``min_count``."""
-    sent = df.sparkSession.sparkContext.broadcast(_word_map(words.where("word is not null")))
+    return pairs.select("w1", "w2").mapInArrow(add, "hash long")
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for _, found in _batches(batches):
-            waiting.append(_suffixes(found, sent.value))
-            size += len(waiting[-1][0])
-            if size >= WAITING_SUFFIXES:
+
+def phrase_counts(df: DataFrame, words: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
+    """All phrases of two and of three words with at least ``min_count`` occurrences.
+
+    ``w1``, ``w2`` and ``w3`` are the hashes of the words, ``a`` counts the occurrences.
+    """
+    context = df.sparkSession.sparkContext
+    known = words.where("word is not null")
+    groups = 1 + (known.agg(F.sum("n")).first()[0] or 0) // GROUP_SUFFIXES
+    frequent = context.broadcast(_bit_map(known))
+
+    def counted(names: list[str], pairs) -> DataFrame:
+        def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting, size = [], 0
+            for _, found in _batches(batches):
+                if len(found.hashes) > 1:
+                    waiting.append(_suffixes(found, frequent.value, pairs and pairs.value))
+                    size += len(waiting[-1][0])
+                if size >= WAITING_SUFFIXES:
+                    yield _combined(waiting)
+                    waiting, size = [], 0
+            if size:
                 yield _combined(waiting)
-                waiting, size = [], 0
-        if size:
-            yield _combined(waiting)
 
-    total = words.where("word is not null").agg(F.sum("n")).first()[0] or 0
-    groups = 1 + total // GROUP_SUFFIXES
-    dealt = _texts(df).mapInArrow(suffixes, "w1 long, w2 long, w3 long, n long").repartition(groups, "w1", "w2")
-    leaves = dealt.groupBy("w1", "w2", "w3").agg(F.sum("n").alias("n"))
-    # The leaves of a prefix lie in one group, so their sum needs no further shuffle.
-    frequent = F.filter(F.collect_list(F.when((F.col("w3") != 0) & (F.col("n") >= min_count), F.struct("w3", F.col("n").alias("a")))), lambda x: x.isNotNull())
-    nodes = leaves.groupBy("w1", "w2").agg(F.sum("n").alias("n"), frequent.alias("longer")).where(F.col("n") >= min_count)
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("w3"), F.col("n").alias("a")))
-    return nodes.select("w1", "w2", F.inline(F.concat(whole, "longer")))
+        found = _texts(df).mapInArrow(suffixes, ", ".join(f"{c} long" for c in [*names, "n"]))
+        leaves = found.repartition(groups, "w1", "w2").groupBy(*names).agg(F.sum("n").alias("a"))
+        return stage(leaves.where(F.col("a") >= min_count), "phrase-counts")
+
+    pairs = counted(["w1", "w2"], None)
+    return pairs, counted(["w1", "w2", "w3"], context.broadcast(_bit_map(_with_hash(pairs))))
 
 
 def _score(a: str, left: str, right: str) -> Column:
@@ -167,10 +195,7 @@ def collocations(df: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> D
     three words are left out. Null texts have no words; an empty table gives no phrases.
     """
     words = stage(word_counts(df, min_count), "word-counts")
-    phrases = stage(phrase_counts(df, words, min_count), "phrase-counts")
-    pairs = phrases.where("w3 = 0").drop("w3")
-    triples = phrases.where("w3 != 0")
-
+    pairs, triples = phrase_counts(df, words, min_count)
     head = pairs.select("w1", "w2", F.col("a").alias("head_n"))
     tail = pairs.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("a").alias("tail_n"))
     triples = stage(triples.join(head, ["w1", "w2"]).join(tail, ["w2", "w3"]), "triples")
