@@ -8,33 +8,33 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.jobs.defaults import AS_OF, LOOKBACK_MINUTES, MATRIX_COLUMNS
+from marketlake.jobs.defaults import AS_OF, LOOKBACK_MINUTES
 from marketlake.jobs.inputs import load_shop
 from marketlake.operators import baskets, feed, matrices
 from marketlake.operators.documents import lookback_filter
 from marketlake.operators.joins import natural_join
 from marketlake.session import fresh_dir
-from marketlake.sinks.matrices import column_ids, read_wide_matrix, wide_matrix, write_wide_lines, write_wide_matrix
+from marketlake.sinks.matrices import DEFAULT_MAX_COLUMNS, column_ids, read_wide_matrix, wide_matrix, write_wide_lines, write_wide_matrix
 
 
 def _lines(spark, data_dir):
     return load_shop(spark, data_dir).lines
 
 
-def _publish(lines: DataFrame, matrix, key: str, value: str, name: str) -> DataFrame:
+def _publish(lines: DataFrame, matrix, key: str, value: str, name: str, max_columns: int) -> DataFrame:
     cells = matrix(lines)
-    write_wide_matrix(cells, matrices.matrix_columns(lines), key, value, fresh_dir(lines.sparkSession, name), max_columns=MATRIX_COLUMNS)
+    write_wide_matrix(cells, matrices.matrix_columns(lines), key, value, fresh_dir(lines.sparkSession, name), max_columns=max_columns)
     return cells
 
 
-def basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the wide basket matrix as CSV; returns its cells."""
-    return _publish(_lines(spark, data_dir), matrices.basket_matrix, "purchase_id", "line_count", "basket_analysis")
+def basket_matrix(spark: SparkSession, data_dir: str, max_columns: int = DEFAULT_MAX_COLUMNS) -> DataFrame:
+    """Publish the wide basket matrix as CSV, unless it has too many columns; returns its cells."""
+    return _publish(_lines(spark, data_dir), matrices.basket_matrix, "purchase_id", "line_count", "basket_analysis", max_columns)
 
 
-def user_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the wide user-product matrix as CSV; returns its cells."""
-    return _publish(_lines(spark, data_dir), matrices.user_product_matrix, "user_id", "quantity", "recommendation_engine_analysis")
+def user_product_matrix(spark: SparkSession, data_dir: str, max_columns: int = DEFAULT_MAX_COLUMNS) -> DataFrame:
+    """Publish the wide user-product matrix as CSV, unless it has too many columns; returns its cells."""
+    return _publish(_lines(spark, data_dir), matrices.user_product_matrix, "user_id", "quantity", "recommendation_engine_analysis", max_columns)
 
 
 def basket_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +90,7 @@ def published_matrices(
     minutes: float = LOOKBACK_MINUTES,
     include_key: bool = False,
     out_dir: str | None = None,
+    max_columns: int = DEFAULT_MAX_COLUMNS,
 ) -> DataFrame:
     """Publish the wide matrices of one window as files and read them back.
 
@@ -98,7 +99,7 @@ def published_matrices(
     basket and recommender tools load. Returns the cells other than 0.
     """
     lines = lookback_filter(_lines(spark, data_dir), as_of, minutes)
-    ids = column_ids(matrices.matrix_columns(lines), MATRIX_COLUMNS)
+    ids = column_ids(matrices.matrix_columns(lines), max_columns)
     out = out_dir or fresh_dir(spark, "published-matrices")
     published = {
         "basket_analysis": (matrices.basket_matrix(lines), "purchase_id", "line_count"),

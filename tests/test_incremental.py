@@ -60,7 +60,7 @@ def test_untyped_csv(spark, tmp_path):
     assert table.agg(F.sum("a")).first()[0] == -1
 
 
-def test_keyless_matrices_are_read_back(spark, small_dir, tmp_path, monkeypatch):
+def test_keyless_matrices_are_read_back(spark, small_dir, tmp_path):
     out = str(tmp_path / "out")
     as_of = datetime(2024, 3, 31)
     back = matrix_jobs.published_matrices(spark, small_dir, as_of, 60 * 24 * 31, out_dir=out).collect()
@@ -77,7 +77,6 @@ def test_keyless_matrices_are_read_back(spark, small_dir, tmp_path, monkeypatch)
         keys = {k: i for i, k in enumerate(sorted({k for k, _ in values.index}))}
         expected |= {(name, keys[k], columns.index(p), f"{int(p)}_product_id", round(float(v), 9)) for (k, p), v in values.items() if v}
     assert {(r.matrix, r.row_pos, r.column_pos, r.column_name, round(r.value, 9)) for r in back} == expected
-    monkeypatch.setattr(matrix_jobs, "MATRIX_COLUMNS", 3)
     with pytest.raises(TooManyColumns):
-        matrix_jobs.published_matrices(spark, small_dir, as_of, 60 * 24 * 31, out_dir=out)
+        matrix_jobs.published_matrices(spark, small_dir, as_of, 60 * 24 * 31, out_dir=out, max_columns=3)
     assert spark.read.text(f"{out}/basket_mean").count() > 1
