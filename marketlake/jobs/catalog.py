@@ -34,8 +34,12 @@ JOBS = {
     "product_support": matrices.product_support,
     "basket_association_rules": matrices.basket_association_rules,
     "user_product_recommendations": matrices.user_product_recommendations,
-    # feed monitoring
+    "recommendation_backtest": matrices.recommendation_backtest,
+    "frequent_product_sets": matrices.frequent_product_sets,
+    "similar_products": matrices.similar_products,
+    "matrix_time_ranges": matrices.matrix_time_ranges,
     "hot_key_share": matrices.hot_key_share,
+    # feed monitoring
     "repeated_lines": matrices.repeated_lines,
     "natural_join": matrices.repeated_line_copies,
     "approx_buyers_per_product": matrices.approx_buyers_per_product,
@@ -89,4 +93,6 @@ JOBS = {
     "stream_platinum_running": streams.stream_platinum_running,
     "stream_window_refresh": streams.stream_window_refresh,
     "stream_ingest_volume": streams.stream_ingest_volume,
+    "live_spend": streams.live_spend,
+    "stream_restart_equivalence": streams.stream_restart_equivalence,
 }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.jobs.defaults import AS_OF, LOOKBACK_MINUTES
 from marketlake.jobs.inputs import load_shop
-from marketlake.operators import baskets, feed, matrices
+from marketlake.operators import baskets, feed, matrices, similarity, time_ranges
 from marketlake.operators.documents import lookback_filter
 from marketlake.operators.joins import natural_join
 from marketlake.session import fresh_dir
@@ -131,6 +131,35 @@ def user_product_recommendations(spark: SparkSession, data_dir: str, k: int = 10
     return baskets.user_product_recommendations(_lines(spark, data_dir), k=k)
 
 
+def recommendation_backtest(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 24, tzinfo=timezone.utc), k: int = 10
+) -> DataFrame:
+    return baskets.recommendation_backtest(_lines(spark, data_dir), cutoff, k)
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.frequent_product_sets(_lines(spark, data_dir))
+
+
+def similar_products(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
+    return similarity.similar_products(_lines(spark, data_dir), threshold)
+
+
+# Two weeks, three whole days and one hour.
+RANGES = [
+    (datetime(2024, 3, 2, 6, 30, tzinfo=timezone.utc), datetime(2024, 3, 16, 18, 45, 10, tzinfo=timezone.utc)),
+    (datetime(2024, 3, 9, tzinfo=timezone.utc), datetime(2024, 3, 11, 23, 59, 59, tzinfo=timezone.utc)),
+    (datetime(2024, 3, 16, 12, tzinfo=timezone.utc), datetime(2024, 3, 16, 13, tzinfo=timezone.utc)),
+]
+
+
+def matrix_time_ranges(spark: SparkSession, data_dir: str, ranges=None) -> DataFrame:
+    """Store the sums of all purchase lines and read the cells of ``ranges`` from them."""
+    table = time_ranges.stored_cells(spark, fresh_dir(spark, "matrix-sums"))
+    time_ranges.add_lines(table, _lines(spark, data_dir))
+    return time_ranges.cells_in_ranges(table, RANGES if ranges is None else ranges)
+
+
 def hot_key_share(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return feed.hot_key_share(_lines(spark, data_dir), k)
 

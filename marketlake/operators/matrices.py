@@ -16,22 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def basket_line_counts(lines: DataFrame) -> DataFrame:
+def basket_line_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (purchase_id, product_id), both non-null: the number of lines with a
-    non-null quantity (repeated identical lines each count; 0 if all null)."""
+    non-null quantity (repeated identical lines each count; 0 if all null).
+    ``by`` names further keys of ``lines`` to keep apart."""
     return (
         lines.where(F.col("purchase_id").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy("purchase_id", "product_id")
+        .groupBy(*by, "purchase_id", "product_id")
         .agg(F.count("quantity").alias("line_count"))
     )
 
 
-def user_product_cells(lines: DataFrame) -> DataFrame:
+def user_product_cells(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (user_id, product_id), both non-null: the sum of quantity (nulls
-    ignored, 0 if all null; zero and negative quantities summed as they are)."""
+    ignored, 0 if all null; zero and negative quantities summed as they are).
+    ``by`` names further keys of ``lines`` to keep apart."""
     return (
         lines.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy("user_id", "product_id")
+        .groupBy(*by, "user_id", "product_id")
         .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"))
     )
 
