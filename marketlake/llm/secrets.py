@@ -26,8 +26,9 @@ ASSIGNMENT = rf"""{CREDENTIAL}["'`]?\s{{0,16}}[:=]{{1,3}}>?\s{{0,16}}"""
 ASSIGNED_VALUE = rf"""(?<=[:=>\s"'`])(?<=[:=]>?\s{{0,16}}["'`]?)(?<={ASSIGNMENT}["'`]?)(?:{
     "|".join(rf"(?<={q})(?:[^{q}\r\n]*\\{q}){{0,99}}[^{q}\r\n]+(?={q})" for q in "\"'`")
 }|[^\s"'`]*[^\s"'`,;:=>()\[\]{{}}])"""
-# ``mailto:name@host`` and its like hold an address, not a password.
-LOGIN = r"(?<=[^\s:@]:)(?<!(?i:mailto|mail|sip|sips|xmpp|acct|from|to|cc):)"
+# Only the first colon after a blank or slash ends a user name, so that a long text without
+# blanks is searched once. ``mailto:name@host`` and its like hold an address, not a password.
+LOGIN = r"(?<=[^\s:@]:)(?<=(?:^|[\s/@])[^\s:/@]{0,255}:)(?<!(?i:mailto|mail|sip|sips|xmpp|acct|from|to|cc):)"
 LOGIN_PASSWORD = rf"{LOGIN}[^\s/@]+(?=@[A-Za-z0-9\[])"
 # A run that holds an assignment to a credential name is left to the value after it.
 KEY_RUN = rf"(?<!{KEY_CHARS})(?=[A-Za-z+/=_\-]*[0-9])(?!{KEY_CHARS}*{CREDENTIAL}=){KEY_CHARS}{{16,}}"
@@ -143,13 +144,18 @@ def scan(df: DataFrame, path: Column | None = None, labels: DataFrame | None = N
 
 
 def mask(df: DataFrame, findings: DataFrame) -> DataFrame:
-    """``df`` with every secret of ``findings`` replaced by a mask in ``text``."""
+    """``df`` with every secret of ``findings`` replaced by a mask in ``text``.
+
+    Null texts stay null, documents without findings stay as they are, and repeated
+    rows are masked alike. Other columns may have any names.
+    """
     secrets = findings.where("is_secret").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("value").alias("_secrets"))
     between, values = F.split("text", CANDIDATE, -1), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    shown = F.transform(values, lambda v: F.when(F.array_contains("_secrets", v), F.lit(MASK)).otherwise(v))
+    shown = F.transform(values, lambda v: F.when(F.array_contains(secrets["_secrets"], v), F.lit(MASK)).otherwise(v))
     pieces = F.zip_with(between, shown, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    masked = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    return df.join(secrets, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", masked).select(df.columns)
+    masked = F.when(secrets["_secrets"].isNull(), df["text"]).otherwise(F.array_join(pieces, ""))
+    joined = df.join(secrets, df["doc_id"] == secrets["_doc"], "left")
+    return joined.select(*(masked.alias(c) if c == "text" else df[c] for c in df.columns))
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
