@@ -9,6 +9,12 @@ on documents whose counts are deleted from the estimates.
 All words and all pairs of neighbouring words are counted. Both tables grow
 with the corpus and are never gathered in one place: each task knows the most
 frequent words and pairs, and joins count all others.
+
+Most pairs occur once, and their count needs no look-up: in a text that was learned
+from, a pair counted nowhere else has its own occurrence, and in any other text none.
+So only pairs that occur again are stored, and a bit map of fixed size tells which
+ones those may be. Should it fill up on a very large corpus, more pairs are joined and
+the scores stay the same.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.phrases import bit_map, marked
 from marketlake.llm.staging import stage
 from marketlake.llm.words import Words, mix, slices, word_hashes
 
@@ -32,6 +39,8 @@ FREQUENT_WORDS = 1 << 20
 FREQUENT_PAIRS = 1 << 20
 HELD_KEYS = 1 << 21
 SMOOTHING = 0.5
+#: Parts of the texts: learned from, learned from and used for tuning, only scored.
+PARTS = (0, 1, 2)
 
 
 def _sum_by_key(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,9 +68,9 @@ def _emit(keys: np.ndarray, part: int, counts: np.ndarray) -> Iterator[pa.Record
 
 
 def _by_part(counts: DataFrame) -> DataFrame:
-    """Occurrences of each ``key`` in the estimates (``n0``) and in the tuning texts (``n1``)."""
+    """Occurrences of each ``key`` in the estimates (``n0``), the tuning texts (``n1``) and all others (``n2``)."""
     return counts.groupBy("key").agg(
-        *[F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0)).alias(f"n{part}") for part in (0, 1)]
+        *[F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0)).alias(f"n{part}") for part in PARTS]
     )
 
 
@@ -81,7 +90,7 @@ def pair_keys(chain: np.ndarray) -> np.ndarray:
 
 def _count(df: DataFrame, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[list] = [[], []]
+        found: list[list] = [[] for _ in PARTS]
         for part, words in _texts_by_part(batches):
             found[part].append(np.unique(keys_of(words), return_counts=True))
             if sum(len(w[0]) for w in found[part]) > 2 * HELD_KEYS:
@@ -89,7 +98,7 @@ def _count(df: DataFrame, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
                 if len(found[part][0][0]) > HELD_KEYS:
                     yield from _emit(found[part][0][0], part, found[part][0][1])
                     found[part] = []
-        for part in (0, 1):
+        for part in PARTS:
             if found[part]:
                 keys, counts = _sum_by_key(found[part])
                 yield from _emit(keys, part, counts)
@@ -107,6 +116,11 @@ def count_pairs(df: DataFrame) -> DataFrame:
     return _count(df, lambda words: pair_keys(tokens(words)))
 
 
+def repeated_pairs(pairs: DataFrame) -> DataFrame:
+    """The counts that a text cannot know by itself: pairs learned more than once, or once and met in a text that is only scored."""
+    return pairs.where("n0 + n1 > 1 or n0 + n1 = 1 and n2 > 0")
+
+
 def _tuning_pairs(df: DataFrame) -> DataFrame:
     """Pairs of the tuning texts with the hashes of both tokens; a pair may have several rows."""
 
@@ -158,7 +172,8 @@ def train(df: DataFrame, words: DataFrame, pairs: DataFrame) -> dict:
     sums = words.agg(F.count("*").alias("distinct"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n0", "n1")]).first()
     before = words.select(F.col("key").alias("before"), F.col("n0").alias("n_before"))
     token = words.select(F.col("key").alias("token"), F.col("n0").alias("n_token"))
-    deleted = _tuning_pairs(df).join(before, "before").join(token, "token").join(pairs.select("key", F.col("n0").alias("n_pair")), "key")
+    deleted = _tuning_pairs(df).join(before, "before").join(token, "token").join(pairs.select("key", F.col("n0").alias("n_pair")).where("n_pair > 0"), "key", "left")
+    deleted = deleted.withColumn("n_pair", F.coalesce("n_pair", F.lit(0)))
     # Tokens with nearly equal estimates (within a quarter of a power of two) are learned from as one, at their mean.
     near = [F.round(4 * F.log2(F.col(c) + 1.0)) for c in ("n_before", "n_pair", "n_token")]
     mean = lambda value: F.sum(F.col("n") * value) / F.sum("n")
@@ -192,21 +207,24 @@ def _look_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np
     return np.where(known, np.append(table[1], 0)[at], 0), known
 
 
-def _local_scores(df: DataFrame, model: dict, words: tuple, pairs: tuple) -> DataFrame:
+def _local_scores(df: DataFrame, learned: Column, model: dict, words: tuple, pairs: tuple, repeated: np.ndarray) -> DataFrame:
     """Scores from the counts that the tasks know, and the other tokens for joins.
 
+    ``learned`` tells the texts that the model learned from, and the bit map
+    ``repeated`` which pairs may have a stored count.
+
     ``pairs`` holds tokens that only lack the count of their pair, ``rare``
-    those that lack the count of a word.
+    those that lack the count of a word, with the pair's count where it is not stored.
     """
-    sent = df.sparkSession.sparkContext.broadcast((model, words, pairs))
+    sent = df.sparkSession.sparkContext.broadcast((model, words, pairs, repeated))
     schema = (
         "row long, doc_id long, n_tokens long, n_known long, base double, mixed double, "
-        "pairs array<struct<key: long, n_before: long, n_token: long>>, rare array<struct<key: long, before: long, token: long>>"
+        "pairs array<struct<key: long, n_before: long, n_token: long>>, rare array<struct<key: long, before: long, token: long, own: long>>"
     )
     names = ["row", "doc_id", "n_tokens", "n_known", "base", "mixed", "pairs", "rare"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (model, known_words, known_pairs), row = sent.value, TaskContext.get().partitionId() << 40
+        (model, known_words, known_pairs, repeated), row = sent.value, TaskContext.get().partitionId() << 40
         smooth = model["tokens"] + SMOOTHING * (model["distinct"] + 1)
         for batch in batches:
             for start, stop in slices(batch.column(1)):
@@ -216,6 +234,9 @@ def _local_scores(df: DataFrame, model: dict, words: tuple, pairs: tuple) -> Dat
                 keys = pair_keys(chain)
                 count, known = _look_up(chain, known_words)
                 pair, found = _look_up(keys, known_pairs)
+                alone = ~found & ~marked(keys.view(np.uint64), repeated)
+                own = np.repeat(batch.column(2).slice(start, texts).to_numpy(zero_copy_only=False), np.diff(words.offsets) + 1)
+                pair, found = np.where(alone, own, pair), found | alone
                 before, token, both = count[:-1], count[1:], known[:-1] & known[1:]
                 sums = np.zeros((3, len(keys) + 1))
                 sums[0, 1:] = both & (token > 0)
@@ -236,12 +257,12 @@ def _local_scores(df: DataFrame, model: dict, words: tuple, pairs: tuple) -> Dat
                     pa.array(plain),
                     pa.array(mixed),
                     lists(both & ~found, key=keys, n_before=before, n_token=token),
-                    lists(~both, key=keys, before=chain[:-1], token=chain[1:]),
+                    lists(~both, key=keys, before=chain[:-1], token=chain[1:], own=np.where(alone, own, 0)),
                 ]
                 row += texts
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return df.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return df.select(F.col("doc_id").cast("long"), "text", learned.alias("learned")).mapInArrow(run, schema)
 
 
 def score(df: DataFrame, training: Column, tuning: Column) -> DataFrame:
@@ -256,21 +277,26 @@ def score(df: DataFrame, training: Column, tuning: Column) -> DataFrame:
     blank texts consist of the end alone. Repeated rows are scored and counted
     as often as they occur; an empty table gives no rows.
     """
-    trained = df.where(training).select("text", F.when(tuning, 1).otherwise(0).alias("part"))
+    learned = F.coalesce(training, F.lit(False))
+    texts = df.select("text", F.when(~learned, 2).when(tuning, 1).otherwise(0).alias("part"))
+    trained = texts.where("part < 2")
     words = stage(count_words(trained), "word-counts")
-    pairs = stage(count_pairs(trained), "pair-counts")
+    pairs = stage(repeated_pairs(count_pairs(texts)), "pair-counts")
     model = train(trained, words, pairs)
-    local = stage(_local_scores(df, model, _most_frequent(words, FREQUENT_WORDS), _most_frequent(pairs, FREQUENT_PAIRS)), "word-scores")
+    repeated = bit_map(pairs.select(F.col("key").alias("hash")))
+    local = stage(
+        _local_scores(df, learned, model, _most_frequent(words, FREQUENT_WORDS), _most_frequent(pairs, FREQUENT_PAIRS), repeated), "word-scores"
+    )
 
     n = F.col("n0") + F.col("n1")
     rare = local.select("row", F.inline("rare"))
     for word in ("before", "token"):
         rare = rare.join(words.select(F.col("key").alias(word), n.alias(f"n_{word}")), word, "left")
-    counted = rare.select("row", "key", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_before", "n_token")], F.lit(True).alias("rare"))
-    rest = local.select("row", F.inline("pairs")).withColumn("rare", F.lit(False)).unionByName(counted)
+    counted = rare.select("row", "key", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_before", "n_token")], "own", F.lit(True).alias("rare"))
+    rest = local.select("row", F.inline("pairs")).withColumns({"own": F.lit(0).cast("long"), "rare": F.lit(False)}).unionByName(counted)
     found = rest.join(pairs.select("key", n.alias("n_pair")), "key", "left")
     plain = F.log10((F.col("n_token") + SMOOTHING) / (model["tokens"] + SMOOTHING * (model["distinct"] + 1)))
-    mixed = _log_probability(model, F.coalesce("n_pair", F.lit(0)), F.col("n_before"), F.col("n_token"))
+    mixed = _log_probability(model, F.coalesce("n_pair", "own"), F.col("n_before"), F.col("n_token"))
     sums = found.groupBy("row").agg(
         F.count(F.when(F.col("rare") & (F.col("n_token") > 0), 1)).alias("n"), F.sum(F.when(F.col("rare"), plain)).alias("p"), F.sum(mixed).alias("m")
     )

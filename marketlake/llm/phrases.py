@@ -86,7 +86,7 @@ def word_counts(df: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     return counted.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")).where(F.col("word").isNull() | (F.col("n") >= min_count))
 
 
-def _bit_map(hashes: DataFrame) -> np.ndarray:
+def bit_map(hashes: DataFrame) -> np.ndarray:
     """One bit for every value of the highest ``MAP_BITS`` bits of column ``hash``, as bytes."""
     place = f"shiftrightunsigned(hash, {64 - MAP_BITS})"
     cells = hashes.groupBy(F.expr(f"shiftright({place}, 6)").alias("cell")).agg(F.expr(f"bit_or(shiftleft(1L, int({place} & 63)))").alias("bits"))
@@ -96,7 +96,8 @@ def _bit_map(hashes: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
-def _marked(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+def marked(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each hash may be one of those that :func:`bit_map` was made from; False is certain."""
     place = hashes >> np.uint64(64 - MAP_BITS)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).view(bool)
 
@@ -113,12 +114,12 @@ def _suffixes(words: Words, frequent: np.ndarray, pairs: np.ndarray | None) -> l
     """The first two words of every suffix; with the map ``pairs`` the first three."""
     hashes = words.hashes
     piece = np.cumsum(words.data == 10, dtype=np.int32)[words.starts] + np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
-    common = _marked(hashes, frequent)
+    common = marked(hashes, frequent)
     together = (piece[1:] == piece[:-1]) & common[1:] & common[:-1]
     if pairs is None:
         at = np.flatnonzero(together)
         return [hashes[at], hashes[at + 1]]
-    together &= _marked(_joined([hashes[:-1], hashes[1:]]), pairs)
+    together &= marked(_joined([hashes[:-1], hashes[1:]]), pairs)
     at = np.flatnonzero(together[1:] & together[:-1])
     return [hashes[at], hashes[at + 1], hashes[at + 2]]
 
@@ -153,7 +154,7 @@ def phrase_counts(df: DataFrame, words: DataFrame, min_count: int = MIN_COUNT) -
     context = df.sparkSession.sparkContext
     known = words.where("word is not null")
     groups = 1 + (known.agg(F.sum("n")).first()[0] or 0) // GROUP_SUFFIXES
-    frequent = context.broadcast(_bit_map(known))
+    frequent = context.broadcast(bit_map(known))
 
     def counted(names: list[str], pairs) -> DataFrame:
         def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +174,7 @@ def phrase_counts(df: DataFrame, words: DataFrame, min_count: int = MIN_COUNT) -
         return stage(leaves.where(F.col("a") >= min_count), "phrase-counts")
 
     pairs = counted(["w1", "w2"], None)
-    return pairs, counted(["w1", "w2", "w3"], context.broadcast(_bit_map(_with_hash(pairs))))
+    return pairs, counted(["w1", "w2", "w3"], context.broadcast(bit_map(_with_hash(pairs))))
 
 
 def _score(a: str, left: str, right: str) -> Column:

@@ -328,3 +328,14 @@ def test_chat_round_trip_and_role_order(spark):
     assert {r.conv_id: r.in_order for r in read} == {1: True, 2: False, 3: False}
     digests = {r.conv_id: r for r in chat.conversation_digests(formatted).collect()}
     assert digests[1].loss_sha256 == hashlib.sha256(b"x<<|end|>\n").hexdigest()
+
+
+def test_scores_do_not_depend_on_the_map_of_repeated_pairs(docs, monkeypatch):
+    train, tune = F.col("doc_id") % 4 != 1, F.col("doc_id") % 8 == 0
+    known = {r.doc_id: r for r in language_model.score(docs, train, tune).collect()}
+    # With every bit set all pairs are looked up among the counts of all pairs.
+    monkeypatch.setattr(language_model, "bit_map", lambda pairs: np.full(1 << 23, 255, np.uint8))
+    monkeypatch.setattr(language_model, "repeated_pairs", lambda pairs: pairs.where("n0 + n1 > 0"))
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 5)
+    for r in language_model.score(docs, train, tune).collect():
+        assert tuple(r) == pytest.approx(tuple(known[r.doc_id]))
