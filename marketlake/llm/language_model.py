@@ -282,8 +282,6 @@ def score(df: DataFrame, training: Column, tuning: Column) -> DataFrame:
     trained = texts.where("part < 2")
     words = stage(count_words(trained), "word-counts")
     pairs = stage(repeated_pairs(count_pairs(texts)), "pair-counts")
-    # Spark drops the shuffle files of the counts once their plans are collected as garbage.
-    df.sparkSession.sparkContext._jvm.System.gc()
     model = train(trained, words, pairs)
     repeated = bit_map(pairs.select(F.col("key").alias("hash")))
     local = stage(
