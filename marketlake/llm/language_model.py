@@ -20,6 +20,7 @@ the scores stay the same.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,9 @@ HELD_KEYS = 1 << 21
 SMOOTHING = 0.5
 #: Parts of the texts: learned from, learned from and used for tuning, only scored.
 PARTS = (0, 1, 2)
+#: Pair counts are summed in one range of hashes for every so many bytes of text.
+RANGE_BYTES = 1 << 23
+BLOCK_KEYS = 1 << 12
 
 
 def _sum_by_key(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +92,9 @@ def pair_keys(chain: np.ndarray) -> np.ndarray:
     return mix(mix(chain[:-1] + np.uint64(1)) + chain[1:]).view(np.int64)
 
 
-def _count(df: DataFrame, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
+def _count(keys_of: Callable[[Words], np.ndarray], emit: Callable[[np.ndarray, int, np.ndarray], Iterator[pa.RecordBatch]]) -> Callable:
+    """A step that counts the keys of texts (``text``, ``part``) and hands sorted keys with their part and counts to ``emit``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[list] = [[] for _ in PARTS]
         for part, words in _texts_by_part(batches):
@@ -96,41 +102,90 @@ def _count(df: DataFrame, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
             if sum(len(w[0]) for w in found[part]) > 2 * HELD_KEYS:
                 found[part] = [_sum_by_key(found[part])]
                 if len(found[part][0][0]) > HELD_KEYS:
-                    yield from _emit(found[part][0][0], part, found[part][0][1])
+                    yield from emit(found[part][0][0], part, found[part][0][1])
                     found[part] = []
         for part in PARTS:
             if found[part]:
                 keys, counts = _sum_by_key(found[part])
-                yield from _emit(keys, part, counts)
+                yield from emit(keys, part, counts)
 
-    return _by_part(df.select("text", "part").mapInArrow(run, "key long, part long, n long"))
+    return run
 
 
 def count_words(df: DataFrame) -> DataFrame:
     """Counts of every word of ``df`` (``text``, ``part``) and of the text end, by hash."""
-    return _count(df, lambda words: tokens(words)[1:])
+    return _by_part(df.select("text", "part").mapInArrow(_count(lambda words: tokens(words)[1:], _emit), "key long, part long, n long"))
 
 
-def count_pairs(df: DataFrame) -> DataFrame:
-    """Counts of every two neighbouring tokens of ``df`` (``text``, ``part``), by the hash of the pair."""
-    return _count(df, lambda words: pair_keys(tokens(words)))
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 as bytes, without the leading bytes that are zero in all of them."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def repeated_pairs(pairs: DataFrame) -> DataFrame:
-    """The counts that a text cannot know by itself: pairs learned more than once, or once and met in a text that is only scored."""
-    return pairs.where("n0 + n1 > 1 or n0 + n1 = 1 and n2 > 0")
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that :func:`packed` turned into ``data``."""
+    planes = np.zeros((size, 8), np.uint8)
+    planes[:, : len(data) // size] = np.frombuffer(data, np.uint8).reshape(-1, size).T
+    return planes.view("<u8")[:, 0]
 
 
-def _tuning_pairs(df: DataFrame) -> DataFrame:
-    """Pairs of the tuning texts with the hashes of both tokens; a pair may have several rows."""
+def count_pairs(df: DataFrame) -> DataFrame:
+    """Counts of every two neighbouring tokens of ``df`` (``text``, ``part``), by the hash of the pair.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _texts_by_part(batches):
-            chain = tokens(words)
-            keys, at, n = np.unique(pair_keys(chain), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, chain[at], chain[at + 1], n)], names=["key", "before", "token", "n"])
+    Most pairs are rare, so counting them moves nearly as many hashes as there
+    are tokens. They travel sorted, as blocks of differences, and each task sums
+    one range of hashes after another.
+    """
+    size = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shift = np.uint64(64 - max(1, (size // RANGE_BYTES).bit_length()))
+
+    def blocks(keys: np.ndarray, part: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # Signed order puts the upper half of the hashes first.
+        half = np.searchsorted(keys, 0)
+        keys, counts = np.roll(keys, -half).view(np.uint64), np.roll(counts, -half)
+        ranges = keys >> shift
+        heads = np.flatnonzero(np.append(True, ranges[1:] != ranges[:-1])[: len(keys)])
+        rows = []
+        for start, stop in zip(heads, np.append(heads[1:], len(keys)), strict=True):
+            for at in range(start, stop, BLOCK_KEYS):
+                some = slice(at, min(at + BLOCK_KEYS, stop))
+                rows.append((int(ranges[at]), part, int(keys[at : at + 1].view(np.int64)[0]), packed(np.diff(keys[some], prepend=keys[at])), packed(counts[some]), some.stop - at))
+        for at in range(0, len(rows), 256):
+            columns = zip(*rows[at : at + 256], strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["range", "part", "first", "steps", "counts", "size"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, found = None, []
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            keys, parts, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.argsort(keys)
+            keys, parts, counts = keys[order], parts[order], counts[order]
+            heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            columns = [keys[heads].view(np.int64), *(np.add.reduceat(np.where(parts == part, counts, 0), heads) for part in PARTS)]
+            for at in range(0, len(heads), 1 << 17):
+                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + (1 << 17)]) for c in columns], names=["key", "n0", "n1", "n2"])
+
+        for batch in batches:
+            for own, part, first, steps, counts, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if own != current:
+                    if found:
+                        yield from summed()
+                    current, found = own, []
+                keys = np.cumsum(unpacked(steps, n), dtype=np.uint64) + np.array([first]).view(np.uint64)
+                found.append((keys, np.full(n, part, np.int8), unpacked(counts, n).astype(np.int64)))
+        if found:
+            yield from summed()
 
-    return df.where("part = 1").select("text", "part").mapInArrow(run, "key long, before long, token long, n long")
+    schema = "range long, part long, first long, steps binary, counts binary, size long"
+    sent = df.select("text", "part").mapInArrow(_count(lambda words: pair_keys(tokens(words)), blocks), schema)
+    return sent.repartition("range").sortWithinPartitions("range").mapInArrow(merge, "key long, n0 long, n1 long, n2 long")
+
+
+def repeated_pairs(pairs: DataFrame) -> DataFrame:
+    """The counts that a text cannot know by itself: pairs learned more than once, or once and met in a text that is only scored."""
+    return pairs.where("n0 + n1 > 1 or n0 + n1 = 1 and n2 > 0")
 
 
 def context_level(count: np.ndarray) -> np.ndarray:
@@ -157,23 +212,88 @@ def mixture_weights(bucket: np.ndarray, estimates: np.ndarray, n: np.ndarray) ->
     return weights
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and counts of the keys above a common count, at most ``limit`` of them."""
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """``key``, ``n0`` and ``n`` of the keys above a common count, at most ``limit`` of them, sorted by key."""
     n = F.col("n0") + F.col("n1")
     sizes = counts.groupBy(n.alias("n")).count().orderBy(F.desc("n")).toPandas()
     fits = sizes["n"][sizes["count"].cumsum() <= limit]
-    found = counts.where(n >= int(fits.min() if len(fits) else 1 << 62)).select("key", n.alias("n")).toArrow()
-    order = np.argsort(found["key"].to_numpy())
-    return found["key"].to_numpy()[order], found["n"].to_numpy()[order]
+    return counts.where(n >= int(fits.min() if len(fits) else 1 << 62)).select("key", "n0", n.alias("n")).toArrow().sort_by("key")
+
+
+@dataclass
+class Known:
+    """What every task knows: the most frequent ``words`` and ``pairs``, and which pairs may have a stored count at all."""
+
+    words: pa.Table
+    pairs: pa.Table
+    repeated: np.ndarray
+
+    def look_up(self, chain: np.ndarray, column: str) -> tuple[np.ndarray, ...]:
+        """For the tokens of ``chain`` their counts in ``column`` and whether these are known; for its pairs the
+        hashes, the counts, whether these are known, and whether a pair surely has no stored count."""
+        keys = pair_keys(chain)
+        count, known = _look_up(chain, self.words, column)
+        pair, found = _look_up(keys, self.pairs, column)
+        return count, known, keys, pair, found, ~found & ~marked(keys.view(np.uint64), self.repeated)
 
 
-def train(df: DataFrame, words: DataFrame, pairs: DataFrame) -> dict:
+def known_counts(words: DataFrame, pairs: DataFrame) -> Known:
+    """The part of the counts ``words`` and ``pairs`` that is sent to all tasks; its size has a fixed bound."""
+    return Known(_most_frequent(words, FREQUENT_WORDS), _most_frequent(pairs, FREQUENT_PAIRS), bit_map(pairs.select(F.col("key").alias("hash"))))
+
+
+def _look_up(keys: np.ndarray, table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Count of each key in ``table`` and whether it is there."""
+    held, counts = table["key"].to_numpy(), table[column].to_numpy()
+    at = np.searchsorted(held, keys)
+    known = (np.append(held, 0)[at] == keys) & (at < len(held))
+    return np.where(known, np.append(counts, 0)[at], 0), known
+
+
+def _add_counts(df: DataFrame, words: DataFrame, count: Column) -> DataFrame:
+    """Add the ``count`` of ``before`` and ``token`` to ``n_before`` and ``n_token``, which are 0 where a task did not know it."""
+    for word in ("before", "token"):
+        joined = df.join(words.select(F.col("key").alias(word), count.alias("_n")), word, "left")
+        df = joined.withColumn(f"n_{word}", F.col(f"n_{word}") + F.coalesce("_n", F.lit(0))).drop("_n", word)
+    return df
+
+
+def _tuning_pairs(df: DataFrame, words: DataFrame, pairs: DataFrame, known: Known) -> DataFrame:
+    """Counts in the estimates of the tuning texts' pairs (``n_before``, ``n_token``, ``n_pair``), each for ``n`` tokens."""
+    sent = df.sparkSession.sparkContext.broadcast(known)
+    names = ["key", "before", "token", "n_before", "n_token", "n_pair", "whole", "n"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, text in _texts_by_part(batches):
+            chain = tokens(text)
+            count, held, keys, pair, found, alone = sent.value.look_up(chain, "n0")
+            _, at, n = np.unique(keys, return_index=True, return_counts=True)
+            whole = held[:-1] & held[1:] & (found | alone)
+            columns = [keys, *_asked(chain, held, keys), count[:-1], count[1:], pair, whole]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c[at]) for c in columns), pa.array(n)], names=names)
+
+    schema = "key long, before long, token long, n_before long, n_token long, n_pair long, whole boolean, n long"
+    found = df.where("part = 1").select("text", "part").mapInArrow(run, schema)
+    counts = ["n_before", "n_token", "n_pair", "n"]
+    complete = stage(found.where("whole").groupBy(*counts[:3]).agg(F.sum("n").alias("n")), "tuning-counts")
+    rest = _add_counts(found.where("not whole").drop("whole"), words, F.col("n0"))
+    rest = rest.join(pairs.select("key", F.col("n0").alias("_n")), "key", "left").withColumn("n_pair", F.coalesce("_n", "n_pair"))
+    return complete.unionByName(rest.select(*counts))
+
+
+def _asked(chain: np.ndarray, known: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+    """The words before and in each place whose counts are to be joined.
+
+    A known count needs no join. The hash of the pair, which is no word, stands
+    in for it, so that frequent words never gather in one task.
+    """
+    return [np.where(known[:-1], keys, chain[:-1]), np.where(known[1:], keys, chain[1:])]
+
+
+def train(df: DataFrame, words: DataFrame, pairs: DataFrame, known: Known | None = None) -> dict:
     """Totals and mixture weights of the model over the counts ``words`` and ``pairs`` of ``df``."""
     sums = words.agg(F.count("*").alias("distinct"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n0", "n1")]).first()
-    before = words.select(F.col("key").alias("before"), F.col("n0").alias("n_before"))
-    token = words.select(F.col("key").alias("token"), F.col("n0").alias("n_token"))
-    deleted = _tuning_pairs(df).join(before, "before").join(token, "token").join(pairs.select("key", F.col("n0").alias("n_pair")).where("n_pair > 0"), "key", "left")
-    deleted = deleted.withColumn("n_pair", F.coalesce("n_pair", F.lit(0)))
+    deleted = _tuning_pairs(df, words, pairs, known or known_counts(words, pairs))
     # Tokens with nearly equal estimates (within a quarter of a power of two) are learned from as one, at their mean.
     near = [F.round(4 * F.log2(F.col(c) + 1.0)) for c in ("n_before", "n_pair", "n_token")]
     mean = lambda value: F.sum(F.col("n") * value) / F.sum("n")
@@ -200,41 +320,30 @@ def _log_probability(model: dict, pair: Column, before: Column, token: Column) -
     return F.log10(by_pair * pair / F.greatest(before, F.lit(1)) + by_word * token + equal)
 
 
-def _look_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Count of each key in ``table`` and whether it is there."""
-    at = np.searchsorted(table[0], keys)
-    known = (np.append(table[0], 0)[at] == keys) & (at < len(table[0]))
-    return np.where(known, np.append(table[1], 0)[at], 0), known
-
-
-def _local_scores(df: DataFrame, learned: Column, model: dict, words: tuple, pairs: tuple, repeated: np.ndarray) -> DataFrame:
+def _local_scores(df: DataFrame, learned: Column, model: dict, known: Known) -> DataFrame:
     """Scores from the counts that the tasks know, and the other tokens for joins.
 
-    ``learned`` tells the texts that the model learned from, and the bit map
-    ``repeated`` which pairs may have a stored count.
+    ``learned`` tells the texts that the model learned from.
 
     ``pairs`` holds tokens that only lack the count of their pair, ``rare``
     those that lack the count of a word, with the pair's count where it is not stored.
     """
-    sent = df.sparkSession.sparkContext.broadcast((model, words, pairs, repeated))
+    sent = df.sparkSession.sparkContext.broadcast((model, known))
     schema = (
         "row long, doc_id long, n_tokens long, n_known long, base double, mixed double, "
-        "pairs array<struct<key: long, n_before: long, n_token: long>>, rare array<struct<key: long, before: long, token: long, own: long>>"
+        "pairs array<struct<key: long, n_before: long, n_token: long>>, rare array<struct<key: long, before: long, token: long, n_before: long, n_token: long, own: long>>"
     )
     names = ["row", "doc_id", "n_tokens", "n_known", "base", "mixed", "pairs", "rare"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (model, known_words, known_pairs, repeated), row = sent.value, TaskContext.get().partitionId() << 40
+        (model, counts), row = sent.value, TaskContext.get().partitionId() << 40
         smooth = model["tokens"] + SMOOTHING * (model["distinct"] + 1)
         for batch in batches:
             for start, stop in slices(batch.column(1)):
                 words = word_hashes(batch.column(1).slice(start, stop - start))
                 texts = stop - start
                 chain = tokens(words)
-                keys = pair_keys(chain)
-                count, known = _look_up(chain, known_words)
-                pair, found = _look_up(keys, known_pairs)
-                alone = ~found & ~marked(keys.view(np.uint64), repeated)
+                count, known, keys, pair, found, alone = counts.look_up(chain, "n")
                 own = np.repeat(batch.column(2).slice(start, texts).to_numpy(zero_copy_only=False), np.diff(words.offsets) + 1)
                 pair, found = np.where(alone, own, pair), found | alone
                 before, token, both = count[:-1], count[1:], known[:-1] & known[1:]
@@ -257,7 +366,7 @@ def _local_scores(df: DataFrame, learned: Column, model: dict, words: tuple, pai
                     pa.array(plain),
                     pa.array(mixed),
                     lists(both & ~found, key=keys, n_before=before, n_token=token),
-                    lists(~both, key=keys, before=chain[:-1], token=chain[1:], own=np.where(alone, own, 0)),
+                    lists(~both, key=keys, **dict(zip(("before", "token"), _asked(chain, known, keys), strict=True)), n_before=before, n_token=token, own=np.where(alone, own, 0)),
                 ]
                 row += texts
                 yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -282,17 +391,12 @@ def score(df: DataFrame, training: Column, tuning: Column) -> DataFrame:
     trained = texts.where("part < 2")
     words = stage(count_words(trained), "word-counts")
     pairs = stage(repeated_pairs(count_pairs(texts)), "pair-counts")
-    model = train(trained, words, pairs)
-    repeated = bit_map(pairs.select(F.col("key").alias("hash")))
-    local = stage(
-        _local_scores(df, learned, model, _most_frequent(words, FREQUENT_WORDS), _most_frequent(pairs, FREQUENT_PAIRS), repeated), "word-scores"
-    )
+    known = known_counts(words, pairs)
+    model = train(trained, words, pairs, known)
+    local = stage(_local_scores(df, learned, model, known), "word-scores")
 
     n = F.col("n0") + F.col("n1")
-    rare = local.select("row", F.inline("rare"))
-    for word in ("before", "token"):
-        rare = rare.join(words.select(F.col("key").alias(word), n.alias(f"n_{word}")), word, "left")
-    counted = rare.select("row", "key", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_before", "n_token")], "own", F.lit(True).alias("rare"))
+    counted = _add_counts(local.select("row", F.inline("rare")), words, n).withColumn("rare", F.lit(True))
     rest = local.select("row", F.inline("pairs")).withColumns({"own": F.lit(0).cast("long"), "rare": F.lit(False)}).unionByName(counted)
     found = rest.join(pairs.select("key", n.alias("n_pair")), "key", "left")
     plain = F.log10((F.col("n_token") + SMOOTHING) / (model["tokens"] + SMOOTHING * (model["distinct"] + 1)))

@@ -151,6 +151,20 @@ def test_joined_counts_score_like_known_ones(docs, monkeypatch):
         assert tuple(r) == pytest.approx(tuple(known[r.doc_id]))
 
 
+def test_pairs_are_counted_over_many_small_ranges(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 512)
+    monkeypatch.setattr(language_model, "BLOCK_KEYS", 3)
+    monkeypatch.setattr(language_model, "HELD_KEYS", 40)
+    counted = language_model.count_pairs(docs.select("text", (F.col("doc_id") % 3).cast("int").alias("part"))).collect()
+    counts = defaultdict(lambda: [0, 0, 0])
+    for i, t in enumerate(TEXTS):
+        chain = ["\n", *words((t or "").translate({i: i + 32 for i in range(65, 91)})), "\n"]
+        for pair in zip(chain, chain[1:], strict=False):
+            counts[pair][i % 3] += 1
+    assert len({r.key for r in counted}) == len(counted)
+    assert sorted([r.n0, r.n1, r.n2] for r in counted) == sorted(counts.values())
+
+
 def test_mixture_is_a_distribution(docs):
     trained = docs.select("text", (F.col("doc_id") % 3 == 0).cast("int").alias("part"))
     model = language_model.train(trained, language_model.count_words(trained), language_model.count_pairs(trained))
