@@ -10,11 +10,11 @@ All words and all pairs of neighbouring words are counted. Both tables grow
 with the corpus and are never gathered in one place: each task knows the most
 frequent words and pairs, and joins count all others.
 
-Most pairs occur once, and their count needs no look-up: in a text that was learned
-from, a pair counted nowhere else has its own occurrence, and in any other text none.
-So only pairs that occur again are stored, and a bit map of fixed size tells which
-ones those may be. Should it fill up on a very large corpus, more pairs are joined and
-the scores stay the same.
+Most pairs and many words occur once, and their count needs no look-up: in a text that
+was learned from, what is counted nowhere else has its own occurrence, and in any other
+text none. So only pairs that occur again are stored, and bit maps of fixed size tell
+which words and pairs those may be. Should the maps fill up on a very large corpus, more
+tokens are joined and the scores stay the same.
 """
 
 from __future__ import annotations
@@ -183,9 +183,9 @@ def count_pairs(df: DataFrame) -> DataFrame:
     return sent.repartition("range").sortWithinPartitions("range").mapInArrow(merge, "key long, n0 long, n1 long, n2 long")
 
 
-def repeated_pairs(pairs: DataFrame) -> DataFrame:
-    """The counts that a text cannot know by itself: pairs learned more than once, or once and met in a text that is only scored."""
-    return pairs.where("n0 + n1 > 1 or n0 + n1 = 1 and n2 > 0")
+def repeated_pairs(counts: DataFrame) -> DataFrame:
+    """The counts that a text cannot know by itself: keys learned more than once, or once and met in a text that is only scored."""
+    return counts.where("n0 + n1 > 1 or n0 + n1 = 1 and n2 > 0")
 
 
 def context_level(count: np.ndarray) -> np.ndarray:
@@ -222,24 +222,31 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
 
 @dataclass
 class Known:
-    """What every task knows: the most frequent ``words`` and ``pairs``, and which pairs may have a stored count at all."""
+    """What every task knows: the most frequent words and pairs, and maps of those that may have a count beyond their own text."""
 
     words: pa.Table
     pairs: pa.Table
-    repeated: np.ndarray
+    repeated_words: np.ndarray
+    repeated_pairs: np.ndarray
 
-    def look_up(self, chain: np.ndarray, column: str) -> tuple[np.ndarray, ...]:
-        """For the tokens of ``chain`` their counts in ``column`` and whether these are known; for its pairs the
-        hashes, the counts, whether these are known, and whether a pair surely has no stored count."""
+    def look_up(self, chain: np.ndarray, column: str, own: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Counts in ``column`` for the tokens of ``chain`` and whether they are known, then hashes, counts and the same for its pairs.
+
+        ``own`` is what each token adds to the counts itself, which is all there is of a word or pair found nowhere else.
+        """
         keys = pair_keys(chain)
-        count, known = _look_up(chain, self.words, column)
-        pair, found = _look_up(keys, self.pairs, column)
-        return count, known, keys, pair, found, ~found & ~marked(keys.view(np.uint64), self.repeated)
+        found = []
+        for hashes, table, repeated, alone in ((chain, self.words, self.repeated_words, np.append(0, own)), (keys, self.pairs, self.repeated_pairs, own)):
+            count, known = _look_up(hashes, table, column)
+            single = ~known & ~marked(hashes.view(np.uint64), repeated)
+            found += [np.where(single, alone, count), known | single]
+        return found[0], found[1], keys, found[2], found[3]
 
 
 def known_counts(words: DataFrame, pairs: DataFrame) -> Known:
     """The part of the counts ``words`` and ``pairs`` that is sent to all tasks; its size has a fixed bound."""
-    return Known(_most_frequent(words, FREQUENT_WORDS), _most_frequent(pairs, FREQUENT_PAIRS), bit_map(pairs.select(F.col("key").alias("hash"))))
+    maps = [bit_map(counts.select(F.col("key").alias("hash"))) for counts in (repeated_pairs(words), pairs)]
+    return Known(_most_frequent(words, FREQUENT_WORDS), _most_frequent(pairs, FREQUENT_PAIRS), *maps)
 
 
 def _look_up(keys: np.ndarray, table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
@@ -266,9 +273,10 @@ def _tuning_pairs(df: DataFrame, words: DataFrame, pairs: DataFrame, known: Know
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, text in _texts_by_part(batches):
             chain = tokens(text)
-            count, held, keys, pair, found, alone = sent.value.look_up(chain, "n0")
+            # These texts add nothing to the estimates.
+            count, held, keys, pair, found = sent.value.look_up(chain, "n0", np.zeros(len(chain) - 1, np.int64))
             _, at, n = np.unique(keys, return_index=True, return_counts=True)
-            whole = held[:-1] & held[1:] & (found | alone)
+            whole = held[:-1] & held[1:] & found
             columns = [keys, *_asked(chain, held, keys), count[:-1], count[1:], pair, whole]
             yield pa.RecordBatch.from_arrays([*(pa.array(c[at]) for c in columns), pa.array(n)], names=names)
 
@@ -292,7 +300,7 @@ def _asked(chain: np.ndarray, known: np.ndarray, keys: np.ndarray) -> list[np.nd
 
 def train(df: DataFrame, words: DataFrame, pairs: DataFrame, known: Known | None = None) -> dict:
     """Totals and mixture weights of the model over the counts ``words`` and ``pairs`` of ``df``."""
-    sums = words.agg(F.count("*").alias("distinct"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n0", "n1")]).first()
+    sums = words.agg(F.count_if(F.expr("n0 + n1 > 0")).alias("distinct"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n0", "n1")]).first()
     deleted = _tuning_pairs(df, words, pairs, known or known_counts(words, pairs))
     # Tokens with nearly equal estimates (within a quarter of a power of two) are learned from as one, at their mean.
     near = [F.round(4 * F.log2(F.col(c) + 1.0)) for c in ("n_before", "n_pair", "n_token")]
@@ -343,9 +351,8 @@ def _local_scores(df: DataFrame, learned: Column, model: dict, known: Known) ->
                 words = word_hashes(batch.column(1).slice(start, stop - start))
                 texts = stop - start
                 chain = tokens(words)
-                count, known, keys, pair, found, alone = counts.look_up(chain, "n")
                 own = np.repeat(batch.column(2).slice(start, texts).to_numpy(zero_copy_only=False), np.diff(words.offsets) + 1)
-                pair, found = np.where(alone, own, pair), found | alone
+                count, known, keys, pair, found = counts.look_up(chain, "n", own)
                 before, token, both = count[:-1], count[1:], known[:-1] & known[1:]
                 sums = np.zeros((3, len(keys) + 1))
                 sums[0, 1:] = both & (token > 0)
@@ -366,7 +373,7 @@ def _local_scores(df: DataFrame, learned: Column, model: dict, known: Known) ->
                     pa.array(plain),
                     pa.array(mixed),
                     lists(both & ~found, key=keys, n_before=before, n_token=token),
-                    lists(~both, key=keys, **dict(zip(("before", "token"), _asked(chain, known, keys), strict=True)), n_before=before, n_token=token, own=np.where(alone, own, 0)),
+                    lists(~both, key=keys, **dict(zip(("before", "token"), _asked(chain, known, keys), strict=True)), n_before=before, n_token=token, own=np.where(found, pair, 0)),
                 ]
                 row += texts
                 yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -389,7 +396,7 @@ def score(df: DataFrame, training: Column, tuning: Column) -> DataFrame:
     learned = F.coalesce(training, F.lit(False))
     texts = df.select("text", F.when(~learned, 2).when(tuning, 1).otherwise(0).alias("part"))
     trained = texts.where("part < 2")
-    words = stage(count_words(trained), "word-counts")
+    words = stage(count_words(texts), "word-counts")
     pairs = stage(repeated_pairs(count_pairs(texts)), "pair-counts")
     known = known_counts(words, pairs)
     model = train(trained, words, pairs, known)
