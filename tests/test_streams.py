@@ -10,6 +10,7 @@ from marketlake.jobs.streams import DELIVERIES, stream_late_documents
 from marketlake.schemas import PRODUCT_DOCS, PURCHASE_DOCS, USER_DOCS
 from marketlake.sinks import keyed
 from marketlake.streaming import queries as sq
+from marketlake.streaming.sinks import HourlyTable
 
 
 def _doc_id(seconds, n):
@@ -97,6 +98,21 @@ def test_an_hour_that_falls_below_the_threshold_is_withdrawn(spark, shop, tmp_pa
     assert found == [[], [10000.0], []]
 
 
+def test_a_batch_reads_only_the_days_it_publishes(spark, tmp_path, monkeypatch):
+    landing, opened, stored = str(tmp_path / "landing"), [], HourlyTable._stored
+    monkeypatch.setattr(HourlyTable, "_stored", lambda self, session, folders: opened.append(folders) or stored(self, session, folders))
+    day = 24 * 3600
+    # Made up: one purchase on each of four days, then a late one for the second day.
+    for n, seconds in enumerate([H, H + day, H + 2 * day, H + 3 * day, H + day + 5]):
+        _land(spark, landing, [(_doc_id(seconds, n), 1, 7, 100, 2)])
+        opened.clear()
+        query, table = sq.start_basket_counts(sq.read_stream(spark, landing, PURCHASE_DOCS, 1), str(tmp_path / "baskets"), trigger=None)
+        sq.run_to_end(query)
+    days = {re.search("_day=([0-9]+)", folder)[1] for folders in opened for folder in folders}
+    assert days == {str((H + day) // day)}
+    assert sorted((r["_part"], r["line_count"]) for r in table.read(spark).collect()) == [(H, 1), (H + day, 2), (H + 2 * day, 1)]
+
+
 def test_late_documents_by_batch_and_by_delivery(spark, small_dir, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "late")
     for rows in DELIVERED:
