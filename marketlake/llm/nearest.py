@@ -58,8 +58,8 @@ def best_in_block(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its id and the ids and scores of its best ``k`` candidates.
 
-    Both matrices have a row for each dimension. Candidates tied with the k-th
-    score are all returned; the query's own id never is.
+    Both matrices have a row for each dimension. Ties go to the smaller id; the
+    query's own id is never returned.
     """
     width = min(len(queries), len(vectors))
     queries, vectors = queries[:width], vectors[:width]
@@ -89,7 +89,8 @@ def best_in_block(
             upto = min(at + DIMENSIONS_AT_ONCE, width)
             score = score + q[at:upto, i] @ c[at:upto, alive]
             at = upto
-        yield int(query), ids[alive], score.astype(np.int64)
+        best = np.lexsort((ids[alive], -score))[:k]
+        yield int(query), ids[alive[best]], score[best].astype(np.int64)
 
 
 def nearest(df: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -98,14 +99,19 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     ``df`` holds ``vec_id`` and ``v``, an array of integers; missing dimensions
     of a shorter vector count as 0. Rows with a null vector or a null component
     take no part. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    ``score``; ties go to the smaller ``vec_id``. Queries come in blocks against
-    blocks of all rows, so no task holds more than one block of each.
+    ``score``; ties go to the smaller ``vec_id``. An empty table gives no rows; a
+    repeated ``vec_id`` counts as one more candidate, and as a query its rows share
+    one list. Queries come in blocks against blocks of all rows, so no task holds
+    more than one block of each and a block returns ``k`` rows a query at most.
     """
     usable = df.where(F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull())).select(F.col("vec_id").cast("long"), F.col("v").cast("array<long>").alias("v"), is_query.alias("q"))
     candidates = stage(_blocks(usable, CANDIDATES), "candidate-blocks")
     queries = stage(_blocks(usable.where("q").coalesce(max(1, df.sparkSession.sparkContext.defaultParallelism // 2)), QUERIES), "query-blocks")
-    numbers = F.array(*[F.lit(r.block) for r in candidates.select("block").collect()]).cast("array<long>")
-    pairs = queries.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(numbers).alias("block")).join(candidates, "block")
+    # As many slots as blocks: every query block visits each slot, and with it the blocks that fall into it.
+    slots = max(1, candidates.count())
+    placed = candidates.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)))
+    visits = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long")))
+    pairs = queries.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), visits.alias("slot")).join(placed, "slot")
     schema = "query_id long, vec_id long, score long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

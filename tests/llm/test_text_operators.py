@@ -241,6 +241,16 @@ def test_nearest_equals_brute_force(spark):
     assert nearest.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_equal_vectors_leave_a_block_with_the_smallest_ids_only(spark, monkeypatch):
+    vectors, ids = np.ones((40, 500), np.int64), np.arange(500)[::-1].copy()
+    for query, found, scores in nearest.best_in_block(vectors[:, :3], np.array([0, 1, 900]), vectors, ids, 4):
+        assert (found.tolist(), scores.tolist()) == ([i for i in range(5) if i != query][:4], [40] * 4)
+    monkeypatch.setattr(nearest, "CANDIDATES", 7)
+    df = spark.createDataFrame([(i, [1, 2]) for i in range(60)], "vec_id long, v array<long>").repartition(4)
+    out = nearest.nearest(df, F.col("vec_id") == 1, k=5).orderBy("rank").collect()
+    assert [r.vec_id for r in out] == [0, 2, 3, 4, 5]
+
+
 def test_quality_measures_and_proven_cutoffs(spark, docs, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     out = {r.doc_id: r for r in quality.judge(docs, labels).collect()}
