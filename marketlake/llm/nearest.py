@@ -1,15 +1,15 @@
-"""Exact nearest vectors by inner product, with columnar branch and bound.
+"""Exact nearest vectors by inner product, with columnar blocks.
 
-Vectors are stored in blocks, one array a dimension. A query block meets every
-candidate block; scores grow by a few dimensions at a time. What the remaining
-dimensions can still add is bounded by the product of the remaining lengths of
-both vectors, so candidates that cannot reach a query's current k-th score drop
-out and the survivors are compacted before the next dimensions are read.
+Vectors are stored in blocks, one array a dimension, in the smallest integer type
+that holds them. A group of query blocks meets a chunk of candidate blocks in one
+task. It scores a block at a time by a matrix product and keeps only candidates
+that reach a query's current k-th score, so a chunk returns ``k`` rows a query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,78 +19,96 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.staging import stage
 
-CANDIDATES = 8192
+CANDIDATES = 5000
 QUERIES = 512
-DIMENSIONS_AT_ONCE = 16
-FIRST_DIMENSIONS = 32
-EXACT = float(1 << 53)
+# What one task holds of the candidates and of the queries.
+CHUNK_BYTES = 128 << 20
+GROUP_BYTES = 16 << 20
+# Largest numbers up to which sums of integers are exact.
+EXACT = {np.float32: float(1 << 24), np.float64: float(1 << 53)}
 
 
 def _blocks(df: DataFrame, size: int) -> DataFrame:
     """Pack (vec_id, v) rows into blocks of vectors stored dimension by dimension."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, rows = TaskContext.get().partitionId() << 32, [], []
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for start in range(0, len(batch), size):
+                ids, rows = batch.slice(start, size).columns
+                lengths = rows.value_lengths().to_numpy(zero_copy_only=False)
+                matrix = np.zeros((len(rows), lengths.max()), "<i8")
+                matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = rows.flatten().to_numpy(zero_copy_only=False)
+                low, high = matrix.min(initial=0), matrix.max(initial=0)
+                kind = next(t for t in ("<i1", "<i2", "<i4", "<i8") if np.iinfo(t).min <= low and high <= np.iinfo(t).max)
+                columns = [[block], [ids.to_numpy().astype("<i8").tobytes()], [matrix.T.astype(kind).tobytes()], [kind]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "ids", "vectors", "kind"])
+                block += 1
 
-        def pack() -> pa.RecordBatch:
-            width = max(map(len, rows))
-            matrix = np.zeros((width, len(rows)), "<i8")
-            for i, row in enumerate(rows):
-                matrix[: len(row), i] = row
-            columns = [[block], [np.array(ids, "<i8").tobytes()], [matrix.tobytes()]]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "ids", "vectors"])
+    return df.select("vec_id", "v").mapInArrow(run, "block long, ids binary, vectors binary, kind string")
 
-        for batch in batches:
-            for key, row in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids.append(key)
-                rows.append(row.values.to_numpy(zero_copy_only=False))
-                if len(ids) == size:
-                    yield pack()
-                    block, ids, rows = block + 1, [], []
-        if ids:
-            yield pack()
 
-    return df.select("vec_id", "v").mapInArrow(run, "block long, ids binary, vectors binary")
+def _unpacked(blocks: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Vectors (a row for each dimension) and ids of every block."""
+    for ids, vectors, kind in zip(blocks["ids"], blocks["vectors"], blocks["kind"], strict=True):
+        numbers = np.frombuffer(ids.as_buffer(), "<i8")
+        yield np.frombuffer(vectors.as_buffer(), kind.as_py()).reshape(-1, len(numbers)), numbers
 
 
-def best_in_block(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its id and the ids and scores of its best ``k`` candidates.
+def _longest(x: np.ndarray) -> float:
+    return float(np.sqrt((x.astype(np.float64) ** 2).sum(axis=0).max(initial=0)))
+
 
-    Both matrices have a row for each dimension. Ties go to the smaller id; the
+def best_in_blocks(
+    queries: np.ndarray, query_ids: np.ndarray, blocks: Iterable[tuple[np.ndarray, np.ndarray]], k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best ``k`` candidates of each query: its column in ``queries``, their ids and scores.
+
+    Matrices have a row for each dimension. Ties go to the smaller id; the
     query's own id is never returned.
     """
-    width = min(len(queries), len(vectors))
-    queries, vectors = queries[:width], vectors[:width]
-    largest = max(1.0, float(np.abs(queries).max(initial=0))) * float(np.abs(vectors).max(initial=0)) * max(width, 1)
-    number = np.float64 if largest < EXACT else np.int64
-    q, c = queries.astype(number), vectors.astype(number)
-
-    def rest(x: np.ndarray) -> np.ndarray:
-        """Length of each vector beyond the first d dimensions, for every d."""
-        squares = np.vstack([x.astype(np.float64) ** 2, np.zeros((1, x.shape[1]))])
-        return np.sqrt(squares[::-1].cumsum(axis=0)[::-1]) * (1 + 1e-9)
-
-    q_rest, c_rest = rest(q), rest(c)
-    done = min(FIRST_DIMENSIONS, width)
-    first = q[:done].T @ c[:done]
+    columns, found, scores = (np.empty(0, np.int64) for _ in range(3))
+    lowest = np.iinfo(np.int64).min
+    # Score and id of each query's k-th candidate so far.
+    floor, floor_id = np.full((2, len(query_ids)), lowest)
+    length = _longest(queries)
+    for vectors, ids in blocks:
+        width = min(len(queries), len(vectors))
+        # No partial sum of a product exceeds the product of both lengths.
+        largest = max(length, 1.0) * max(_longest(vectors), 1.0) * (1 + 1e-9)
+        number = next((t for t, limit in EXACT.items() if largest < limit), np.int64)
+        score = queries[:width].T.astype(number) @ vectors[:width].astype(number)
+        reached = floor.astype(number)
+        if (floor == lowest).any():
+            # With the copies of one id besides k candidates, k are left when a query meets itself.
+            least = len(ids) - k - np.unique(ids, return_counts=True)[1].max()
+            if least > 0:
+                reached = np.maximum(reached, np.partition(score, least, axis=1)[:, least])
+        at, candidate = np.nonzero(score >= reached[:, None])
+        other = (ids[candidate] != query_ids[at]) & ((score[at, candidate] > floor[at]) | (ids[candidate] < floor_id[at]) | (floor[at] == lowest))
+        at, candidate = at[other], candidate[other]
+        if not len(at):
+            continue
+        columns = np.concatenate([columns, at])
+        found = np.concatenate([found, ids[candidate]])
+        scores = np.concatenate([scores, score[at, candidate].astype(np.int64)])
+        order = np.lexsort((found, -scores, columns))
+        columns, found, scores = columns[order], found[order], scores[order]
+        first = np.searchsorted(columns, np.arange(len(query_ids)))
+        place = np.arange(len(columns)) - first[columns]
+        last = place == k - 1
+        floor[columns[last]], floor_id[columns[last]] = scores[last], found[last]
+        columns, found, scores = columns[place < k], found[place < k], scores[place < k]
+    return columns, found, scores
+
+
+def best_in_block(
+    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query its id and the ids and scores of its best ``k`` candidates in one block."""
+    columns, found, scores = best_in_blocks(queries, query_ids, [(vectors, ids)], k)
     for i, query in enumerate(query_ids):
-        alive = np.flatnonzero(ids != query)
-        score, at = first[i, alive], done
-        while True:
-            if len(alive) > k:
-                slack = q_rest[at, i] * c_rest[at, alive]
-                floor = np.partition(score - slack, len(alive) - k)[len(alive) - k]
-                stays = score + slack >= floor
-                alive, score = alive[stays], score[stays]
-            if at >= width:
-                break
-            upto = min(at + DIMENSIONS_AT_ONCE, width)
-            score = score + q[at:upto, i] @ c[at:upto, alive]
-            at = upto
-        best = np.lexsort((ids[alive], -score))[:k]
-        yield int(query), ids[alive[best]], score[best].astype(np.int64)
+        yield int(query), found[columns == i], scores[columns == i]
 
 
 def nearest(df: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -101,35 +119,36 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     take no part. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller ``vec_id``. An empty table gives no rows; a
     repeated ``vec_id`` counts as one more candidate, and as a query its rows share
-    one list. Queries come in blocks against blocks of all rows, so no task holds
-    more than one block of each and a block returns ``k`` rows a query at most.
+    one list. Every group of queries meets every chunk of candidates, and both have
+    a bounded size, so no task holds more than one of each.
     """
     usable = df.where(F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull())).select(F.col("vec_id").cast("long"), F.col("v").cast("array<long>").alias("v"), is_query.alias("q"))
+    cores = df.sparkSession.sparkContext.defaultParallelism
     candidates = stage(_blocks(usable, CANDIDATES), "candidate-blocks")
-    queries = stage(_blocks(usable.where("q").coalesce(max(1, df.sparkSession.sparkContext.defaultParallelism // 2)), QUERIES), "query-blocks")
-    # As many slots as blocks: every query block visits each slot, and with it the blocks that fall into it.
-    slots = max(1, candidates.count())
-    placed = candidates.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)))
-    visits = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long")))
-    pairs = queries.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), visits.alias("slot")).join(placed, "slot")
-    schema = "query_id long, vec_id long, score long"
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                query_ids, queries, ids, vectors = (
-                    np.frombuffer(batch.column(name)[row].as_buffer(), "<i8") for name in ("query_ids", "queries", "ids", "vectors")
-                )
-                found = list(best_in_block(queries.reshape(-1, len(query_ids)), query_ids, vectors.reshape(-1, len(ids)), ids, k))
-                columns = [
-                    np.repeat([f[0] for f in found], [len(f[1]) for f in found]),
-                    np.concatenate([f[1] for f in found]),
-                    np.concatenate([f[2] for f in found]),
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
-
+    queries = stage(_blocks(usable.where("q").coalesce(max(1, cores // 2)), QUERIES), "query-blocks")
+    size = F.coalesce(F.sum(F.length("vectors")), F.lit(0)).alias("size")
+    chunks = 1 + candidates.agg(size).first().size // CHUNK_BYTES
+    sent = queries.agg(size, F.count(F.lit(1)).alias("n")).first()
+    groups = max(1 + sent.size // GROUP_BYTES, min(sent.n, ceil(2 * cores / chunks)))
+
+    def dealt(blocks: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
+        """Each block in one of ``parts``, once for each of the ``others``."""
+        visits = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
+        return blocks.withColumn(own, F.pmod(F.xxhash64("block"), F.lit(parts)).cast("int")).select("*", visits)
+
+    def run(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        parts = [np.empty((3, 0), np.int64)]
+        for vectors, query_ids in _unpacked(asked):
+            columns, found, scores = best_in_blocks(vectors, query_ids, _unpacked(offered), k)
+            parts.append(np.stack([query_ids[columns], found, scores]))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(parts, axis=1), strict=True)))
+
+    meeting = ("query_group", "chunk")
+    asked = dealt(queries, "query_group", groups, "chunk", chunks).groupBy(*meeting)
+    offered = dealt(candidates, "chunk", chunks, "query_group", groups).groupBy(*meeting)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = pairs.mapInArrow(run, schema).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    scored = asked.cogroup(offered).applyInArrow(run, "query_id long, vec_id long, score long")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 

@@ -245,12 +245,28 @@ def test_equal_vectors_leave_a_block_with_the_smallest_ids_only(spark, monkeypat
     vectors, ids = np.ones((40, 500), np.int64), np.arange(500)[::-1].copy()
     for query, found, scores in nearest.best_in_block(vectors[:, :3], np.array([0, 1, 900]), vectors, ids, 4):
         assert (found.tolist(), scores.tolist()) == ([i for i in range(5) if i != query][:4], [40] * 4)
+    parts = [(vectors[:, i : i + 50], ids[i : i + 50]) for i in range(0, 500, 50)]
+    columns, found, scores = nearest.best_in_blocks(vectors[:, :3], np.array([0, 1, 900]), parts, 4)
+    assert found.reshape(3, 4).tolist() == [[1, 2, 3, 4], [0, 2, 3, 4], [0, 1, 2, 3]]
     monkeypatch.setattr(nearest, "CANDIDATES", 7)
     df = spark.createDataFrame([(i, [1, 2]) for i in range(60)], "vec_id long, v array<long>").repartition(4)
     out = nearest.nearest(df, F.col("vec_id") == 1, k=5).orderBy("rank").collect()
     assert [r.vec_id for r in out] == [0, 2, 3, 4, 5]
 
 
+def test_queries_meet_every_chunk_once_and_get_few_rows_from_each(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CANDIDATES", 10)
+    monkeypatch.setattr(nearest, "CHUNK_BYTES", 200)
+    vectors = {i: [i * 37 % 101, i * 11 % 53] for i in range(200)}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, v array<long>").repartition(3)
+    out = nearest.nearest(df, F.col("vec_id") % 50 == 0, k=3).collect()
+    expected = set()
+    for q in range(0, 200, 50):
+        best = sorted((-sum(a * b for a, b in zip(vectors[q], v, strict=True)), i) for i, v in vectors.items() if i != q)
+        expected |= {(q, r, i, -s) for r, (s, i) in enumerate(best[:3], 1)}
+    assert len(out) == 12 and {tuple(r) for r in out} == expected
+
+
 def test_quality_measures_and_proven_cutoffs(spark, docs, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     out = {r.doc_id: r for r in quality.judge(docs, labels).collect()}
