@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
+import pyarrow as pa
 
 from marketlake.functions.ids import id_window
 from marketlake.operators import baskets, matrices, similarity, time_ranges
+from marketlake.operators.baskets import best_new_products
 from marketlake.sources.collections import read_table
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -92,3 +94,10 @@ def test_backtest_counts_bestsellers_by_hand(spark, small_dir):
     hits = sum(p in [q for q in ranked if q not in past[u]][:k] for u, p in tests)
     assert (found.users, found.test_pairs, found.popular_hits) == (len({u for u, _ in tests}), len(tests), hits)
     assert 0 <= found.model_hits <= len(tests)
+
+
+def test_suggestions_leave_out_what_a_user_has_and_break_ties_by_id():
+    users = pa.table({"user": [1, 2, 3], "features": [[1.0], [1.0], [-1.0]], "bought": [[30], [10, 20, 30, 40], [10]]})
+    products = pa.table({"id": [40, 20, 10, 30], "features": [[2.0], [2.0], [1.0], [5.0]]})
+    found = best_new_products(users, products, 2).to_pylist()
+    assert [tuple(r.values()) for r in found] == [(1, 1, 20, 2.0), (1, 2, 40, 2.0), (3, 1, 20, -2.0), (3, 2, 40, -2.0)]
