@@ -29,6 +29,14 @@ def test_csv_round_trip(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_long_csv_is_dealt_to_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 2)
+    df, path = spark.createDataFrame(ROWS, SCHEMA).coalesce(1), str(tmp_path / "csv")
+    files.write_csv(df, path)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 3
+    assert sorted(files.read_csv(spark, path, SCHEMA).collect()) == sorted(df.collect())
+
+
 def test_wide_matrix_and_cap(spark, tmp_path):
     cells = spark.createDataFrame([(1, 10, 2), (1, 2, 1), (3, 10, 5)], "purchase_id long, product_id long, line_count long")
     cols = cells.select("product_id")
