@@ -77,3 +77,12 @@ def test_matrix_with_too_many_columns_is_published_in_long_form(spark, tmp_path,
     cells = matrix_jobs.basket_matrix(spark, "", max_columns=1)
     published = files.read_csv(spark, str(tmp_path / "basket_analysis"), cells.schema)
     assert sorted(map(tuple, published.collect())) == sorted(map(tuple, cells.collect())) == [(1, 2, 0), (1, 10, 1), (3, 10, 2)]
+
+
+def test_user_matrix_with_too_many_columns_is_published_in_long_form(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([(1, 10, 2), (1, 10, 3), (3, 2, None)], "user_id long, product_id long, quantity int")
+    monkeypatch.setattr(matrix_jobs, "_lines", lambda spark, data_dir: lines)
+    monkeypatch.setattr(matrix_jobs, "fresh_dir", lambda spark, name: str(tmp_path / name))
+    cells = matrix_jobs.user_product_matrix(spark, "", max_columns=1)
+    published = files.read_csv(spark, str(tmp_path / "recommendation_engine_analysis"), cells.schema)
+    assert sorted(map(tuple, published.collect())) == sorted(map(tuple, cells.collect())) == [(1, 10, 5), (3, 2, 0)]
