@@ -37,6 +37,18 @@ def test_similar_products_equal_all_cosines(spark, small_dir):
         assert found == expected
 
 
+def test_products_with_different_busy_users_are_no_likely_pair(spark):
+    # Made up for this test: unit columns whose busiest users are in different size classes.
+    columns = {1: [(1, 0, 0.1), (2, 5, 0.15)], 2: [(1, 0, 0.6), (3, 4, 0.15)], 3: [(1, 0, 0.6), (2, 5, 0.15)]}
+    rows = []
+    for product, entries in columns.items():
+        own = (10 + product, 0, (1 - sum(x * x for _, _, x in entries)) ** 0.5)
+        rows += [(user, product, size, x) for user, size, x in [*entries, own]]
+    entries = spark.createDataFrame(rows, "user_id long, product_id long, size long, x double")
+    assert {(r.product_a, r.product_b) for r in similarity.likely_pairs(entries, 0.2).collect()} == {(2, 3)}
+    assert {(r.product_a, r.product_b) for r in similarity.likely_pairs(entries, 0.08).collect()} == {(1, 3), (2, 3)}
+
+
 def test_product_sets_equal_a_plain_count(spark):
     rng = random.Random(2)
     # Made up for this test: baskets with repeated lines, unknown quantities and a common set of five.
