@@ -4,6 +4,7 @@ import duckdb
 
 from compare import assert_same
 from marketlake.operators import reference_sql, spend
+from marketlake.operators.sale_prices import spend_at_sale_price
 from marketlake.schemas import PRODUCT_DOCS, PURCHASE_DOCS, USER_DOCS
 
 # Made-up documents: repeated users and products, a null product id on both
@@ -44,3 +45,15 @@ def test_factorised_spend_equals_bag_join(spark):
     want = {r[0]: float(r[1] or 0) for r in bag.collect()}
     got = {r[0]: r[1] for r in spend.spend_by_user(lines, users, products).collect()}
     assert got == want
+
+
+def test_busiest_users_lines_can_be_split_in_joins(spark):
+    """Spark splits a large key only where the other side of the join is read as it is, not summed up first."""
+    users, products, lines = _frames(spark)
+    tables = lines, users, products
+    for joined in (spend.orphan_lines(*tables), spend.enriched_line_totals(*tables)):
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" in plan
+        assert "Aggregate" not in plan
+    plan = spend_at_sale_price(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Join") :]
