@@ -29,13 +29,19 @@ def stored_cells(spark: SparkSession, path: str) -> SummedTable:
 def add_lines(table: SummedTable, lines: DataFrame, number: int | None = None) -> None:
     """Add purchase lines to the stored sums; those without a time in their id are left out."""
     spans = F.explode(F.array(*map(F.lit, SPANS))).alias("span")
-    timed = lines.withColumn("s", id_seconds("_id")).where("s is not null").select("*", spans).withColumn("start", F.expr("s - s % span"))
+    timed = lines.withColumn("s", id_seconds("_id")).where("s is not null")
+
+    def by_span(key: str) -> DataFrame:
+        # Dealt out by cell first, so that a line travels once and not once for each span.
+        dealt = timed.select("s", key, "product_id", "quantity").repartition(key, "product_id")
+        return dealt.select("*", spans).withColumn("start", F.expr("s - s % span"))
+
     keys = ["span", "start"]
     parts = [
-        basket_line_counts(timed, keys).select(*keys, F.lit("basket").alias("matrix"), F.col("purchase_id").alias("row_key"), "product_id", F.col("line_count").alias("value")),
-        user_product_cells(timed, keys).select(*keys, F.lit("user_product").alias("matrix"), F.col("user_id").alias("row_key"), "product_id", F.col("quantity").alias("value")),
+        basket_line_counts(by_span("purchase_id"), keys).select(*keys, F.lit("basket").alias("matrix"), F.col("purchase_id").alias("row_key"), "product_id", F.col("line_count").alias("value")),
+        user_product_cells(by_span("user_id"), keys).select(*keys, F.lit("user_product").alias("matrix"), F.col("user_id").alias("row_key"), "product_id", F.col("quantity").alias("value")),
     ]
-    table.add(parts[0].unionByName(parts[1]), number)
+    table.add(parts[0].unionByName(parts[1]), number, summed=True)
 
 
 def covering_spans(first: int, last: int, spans: Sequence[int] = SPANS) -> list[tuple[int, int, int]]:

@@ -37,12 +37,15 @@ class SummedTable:
             "partitionOverwriteMode", "static"
         ).partitionBy(*self.parts).parquet(f"{self.path}/{folder}")
 
-    def add(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add ``rows`` as load ``number``, by default the next one."""
+    def add(self, rows: DataFrame, number: int | None = None, summed: bool = False) -> None:
+        """Add ``rows`` as load ``number``, by default the next one.
+
+        With ``summed`` the rows are sums already, one for each combination of keys.
+        """
         snapshot = max(finished(self.spark, self.path, "snapshot"), default=-1)
         if number is None:
             number = max([snapshot, *finished(self.spark, self.path, "load")]) + 1
-        self._write(self._summed(rows), f"load-{number}")
+        self._write(rows.select(self.schema.names) if summed else self._summed(rows), f"load-{number}")
         if number - snapshot >= SNAPSHOT_EVERY:
             self._write(self.read(number + 1), f"snapshot-{number}")
 
@@ -62,4 +65,4 @@ class SummedTable:
         whole = tables[0]
         for table in tables[1:]:
             whole = whole.unionByName(table)
-        return self._summed(whole)
+        return self._summed(whole) if tables[1:] else whole

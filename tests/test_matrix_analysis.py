@@ -113,3 +113,14 @@ def test_suggestions_leave_out_what_a_user_has_and_break_ties_by_id():
     products = pa.table({"id": [40, 20, 10, 30], "features": [[2.0], [2.0], [1.0], [5.0]]})
     found = best_new_products(users, products, 2).to_pylist()
     assert [tuple(r.values()) for r in found] == [(1, 1, 20, 2.0), (1, 2, 40, 2.0), (3, 1, 20, -2.0), (3, 2, 40, -2.0)]
+
+
+def test_sums_stored_once_are_not_summed_again(spark, small_dir, tmp_path):
+    table = time_ranges.stored_cells(spark, str(tmp_path / "sums"))
+    lines = known_lines(spark, small_dir)
+    time_ranges.add_lines(table, lines)
+    once = table.read()
+    assert "Aggregate" not in once._jdf.queryExecution().optimizedPlan().toString()
+    assert once.select(*table.keys).distinct().count() == once.count()
+    time_ranges.add_lines(table, lines)
+    assert table.read().agg({"value": "sum"}).first()[0] == 2 * once.agg({"value": "sum"}).first()[0]
