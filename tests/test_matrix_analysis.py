@@ -70,6 +70,13 @@ def test_product_sets_equal_a_plain_count(spark):
     assert baskets.frequent_product_sets(df.limit(0)).count() == 0
 
 
+def test_only_products_of_frequent_pairs_are_searched_for_sets(spark):
+    # Made up for this test: 4 and 5 are never bought twice with the same two others.
+    rows = [(1, [1, 2, 3, 4]), (2, [1, 2, 3, 5]), (3, [1, 4]), (4, [6, 7, 8])]
+    found = baskets.jointly_bought(spark.createDataFrame(rows, "purchase_id long, items array<long>"), 2)
+    assert [sorted(r[0]) for r in found.collect()] == [[1, 2, 3], [1, 2, 3]]
+
+
 def test_time_ranges_equal_a_scan_of_all_lines(spark, small_dir, tmp_path):
     lines = known_lines(spark, small_dir)
     table = time_ranges.stored_cells(spark, str(tmp_path / "sums"))
