@@ -57,3 +57,11 @@ def test_busiest_users_lines_can_be_split_in_joins(spark):
         assert "Aggregate" not in plan
     plan = spend_at_sale_price(*tables)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan[plan.index("Join") :]
+
+
+def test_named_products_are_summed_after_their_shuffle(spark):
+    """Summed before it, nearly every line would keep a row of its own in a task's memory."""
+    users, products, lines = _frames(spark)
+    plan = spend.spend_by_user_product(lines, users, products)._jdf.queryExecution().optimizedPlan().toString()
+    shuffle = next(line for line in plan.splitlines() if "RepartitionByExpression" in line)
+    assert "user_id" in shuffle and "product_name" in shuffle
