@@ -139,3 +139,12 @@ def test_snapshots_keep_the_newest_rows(spark, tmp_path, monkeypatch):
         table.load(spark.createDataFrame([(k, at, v)], table.empty.schema))
     assert sorted(map(tuple, table.read().collect())) == [(1, 4, "e"), (2, 1, "b"), (3, 3, "d")]
     assert keyed.finished(spark, table.path, "snapshot")
+
+
+def test_hourly_sums_by_product_name_follow_their_shuffle(spark, shop, tmp_path):
+    """Summed before it, nearly every line would keep a row of its own in a task's memory."""
+    table = sq.hourly_spend_table(*shop, str(tmp_path), True, 0)
+    plan = table.partial(sq.by_hour(spark.createDataFrame([], PURCHASE_DOCS)))._jdf.queryExecution().optimizedPlan().toString()
+    first, second = plan.splitlines()[:2]
+    assert "Aggregate" in first
+    assert "RepartitionByExpression" in second and "product_name" in second
