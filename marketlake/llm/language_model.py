@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +44,13 @@ SMOOTHING = 0.5
 PARTS = (0, 1, 2)
 #: Pair counts are summed in one range of hashes for every so many bytes of text.
 RANGE_BYTES = 1 << 23
+#: Pair counts are looked up in one range of hashes for every so many tokens.
+RANGE_TOKENS = 1 << 20
 BLOCK_KEYS = 1 << 12
+BLOCKS = "range long, part long, first long, steps binary, numbers array<binary>, size long"
+BLOCK_TYPE = pa.struct({"range": pa.int64(), "part": pa.int64(), "first": pa.int64(), "steps": pa.binary(), "numbers": pa.list_(pa.binary()), "size": pa.int64()})
+#: A text's number holds the number of its task above so many bits.
+TASK_BITS = 40
 
 
 def _sum_by_key(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,6 +136,36 @@ def unpacked(data: bytes, size: int) -> np.ndarray:
     return planes.view("<u8")[:, 0]
 
 
+def _blocks(keys: np.ndarray, part: int, numbers: list[np.ndarray], shift: np.uint64) -> Iterator[pa.RecordBatch]:
+    """Sorted unsigned ``keys`` as differences, with some ``numbers`` for each, in rows of ``BLOCKS`` that each lie in one range of hashes."""
+    ranges = keys >> shift
+    heads = np.flatnonzero(np.append(True, ranges[1:] != ranges[:-1])[: len(keys)])
+    rows = []
+    for start, stop in zip(heads, np.append(heads[1:], len(keys))[: len(heads)], strict=True):
+        for at in range(start, stop, BLOCK_KEYS):
+            some = slice(at, min(at + BLOCK_KEYS, stop))
+            first = int(keys[at : at + 1].view(np.int64)[0])
+            rows.append((int(ranges[at]), part, first, packed(np.diff(keys[some], prepend=keys[at])), [packed(n[some]) for n in numbers], some.stop - at))
+    for at in range(0, len(rows), 256):
+        columns = zip(*rows[at : at + 256], strict=True)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["range", "part", "first", "steps", "numbers", "size"])
+
+
+def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray, list[np.ndarray]]]]:
+    """The part, keys and numbers of all blocks of one range after another."""
+    current, found = None, []
+    for batch in batches:
+        for own, part, first, steps, numbers, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if own != current:
+                if found:
+                    yield found
+                current, found = own, []
+            keys = np.cumsum(unpacked(steps, n), dtype=np.uint64) + np.array([first]).view(np.uint64)
+            found.append((part, keys, [unpacked(x, n).astype(np.int64) for x in numbers]))
+    if found:
+        yield found
+
+
 def count_pairs(df: DataFrame) -> DataFrame:
     """Counts of every two neighbouring tokens of ``df`` (``text``, ``part``), by the hash of the pair.
 
@@ -143,23 +179,12 @@ def count_pairs(df: DataFrame) -> DataFrame:
     def blocks(keys: np.ndarray, part: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         # Signed order puts the upper half of the hashes first.
         half = np.searchsorted(keys, 0)
-        keys, counts = np.roll(keys, -half).view(np.uint64), np.roll(counts, -half)
-        ranges = keys >> shift
-        heads = np.flatnonzero(np.append(True, ranges[1:] != ranges[:-1])[: len(keys)])
-        rows = []
-        for start, stop in zip(heads, np.append(heads[1:], len(keys)), strict=True):
-            for at in range(start, stop, BLOCK_KEYS):
-                some = slice(at, min(at + BLOCK_KEYS, stop))
-                rows.append((int(ranges[at]), part, int(keys[at : at + 1].view(np.int64)[0]), packed(np.diff(keys[some], prepend=keys[at])), packed(counts[some]), some.stop - at))
-        for at in range(0, len(rows), 256):
-            columns = zip(*rows[at : at + 256], strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["range", "part", "first", "steps", "counts", "size"])
+        yield from _blocks(np.roll(keys, -half).view(np.uint64), part, [np.roll(counts, -half)], shift)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, found = None, []
-
-        def summed() -> Iterator[pa.RecordBatch]:
-            keys, parts, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+        for found in _by_range(batches):
+            keys, counts = np.concatenate([k for _, k, _ in found]), np.concatenate([n for _, _, (n,) in found])
+            parts = np.repeat([part for part, _, _ in found], [len(k) for _, k, _ in found])
             order = np.argsort(keys)
             keys, parts, counts = keys[order], parts[order], counts[order]
             heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -167,19 +192,7 @@ def count_pairs(df: DataFrame) -> DataFrame:
             for at in range(0, len(heads), 1 << 17):
                 yield pa.RecordBatch.from_arrays([pa.array(c[at : at + (1 << 17)]) for c in columns], names=["key", "n0", "n1", "n2"])
 
-        for batch in batches:
-            for own, part, first, steps, counts, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if own != current:
-                    if found:
-                        yield from summed()
-                    current, found = own, []
-                keys = np.cumsum(unpacked(steps, n), dtype=np.uint64) + np.array([first]).view(np.uint64)
-                found.append((keys, np.full(n, part, np.int8), unpacked(counts, n).astype(np.int64)))
-        if found:
-            yield from summed()
-
-    schema = "range long, part long, first long, steps binary, counts binary, size long"
-    sent = df.select("text", "part").mapInArrow(_count(lambda words: pair_keys(tokens(words)), blocks), schema)
+    sent = df.select("text", "part").mapInArrow(_count(lambda words: pair_keys(tokens(words)), blocks), BLOCKS)
     return sent.repartition("range").sortWithinPartitions("range").mapInArrow(merge, "key long, n0 long, n1 long, n2 long")
 
 
@@ -265,9 +278,8 @@ def _add_counts(df: DataFrame, words: DataFrame, count: Column) -> DataFrame:
     return df
 
 
-def _tuning_pairs(df: DataFrame, words: DataFrame, pairs: DataFrame, known: Known) -> DataFrame:
+def _tuning_pairs(df: DataFrame, words: DataFrame, pairs: DataFrame, sent: Broadcast[Known]) -> DataFrame:
     """Counts in the estimates of the tuning texts' pairs (``n_before``, ``n_token``, ``n_pair``), each for ``n`` tokens."""
-    sent = df.sparkSession.sparkContext.broadcast(known)
     names = ["key", "before", "token", "n_before", "n_token", "n_pair", "whole", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,18 +310,17 @@ def _asked(chain: np.ndarray, known: np.ndarray, keys: np.ndarray) -> list[np.nd
     return [np.where(known[:-1], keys, chain[:-1]), np.where(known[1:], keys, chain[1:])]
 
 
-def train(df: DataFrame, words: DataFrame, pairs: DataFrame, known: Known | None = None) -> dict:
+def train(df: DataFrame, words: DataFrame, pairs: DataFrame, sent: Broadcast[Known] | None = None) -> dict:
     """Totals and mixture weights of the model over the counts ``words`` and ``pairs`` of ``df``."""
     sums = words.agg(F.count_if(F.expr("n0 + n1 > 0")).alias("distinct"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n0", "n1")]).first()
-    deleted = _tuning_pairs(df, words, pairs, known or known_counts(words, pairs))
+    deleted = _tuning_pairs(df, words, pairs, sent or df.sparkSession.sparkContext.broadcast(known_counts(words, pairs)))
     # Tokens with nearly equal estimates (within a quarter of a power of two) are learned from as one, at their mean.
     near = [F.round(4 * F.log2(F.col(c) + 1.0)) for c in ("n_before", "n_pair", "n_token")]
     mean = lambda value: F.sum(F.col("n") * value) / F.sum("n")
-    found = (
-        deleted.groupBy(_context_level(F.col("n_before")).alias("bucket"), *[c.alias(f"near{i}") for i, c in enumerate(near)])
-        .agg(F.sum("n").alias("n"), mean(F.col("n_pair") / F.greatest("n_before", F.lit(1))).alias("pair"), mean(F.col("n_token")).alias("token"))
-        .toPandas()
+    levels = deleted.groupBy(_context_level(F.col("n_before")).alias("bucket"), *[c.alias(f"near{i}") for i, c in enumerate(near)]).agg(
+        F.sum("n").alias("n"), mean(F.col("n_pair") / F.greatest("n_before", F.lit(1))).alias("pair"), mean(F.col("n_token")).alias("token")
     )
+    found = stage(levels, "tuning-levels").toPandas()
     estimates = np.stack([found["pair"].to_numpy(float), found["token"].to_numpy(float) / max(sums.n0, 1), np.full(len(found), 1 / (sums.distinct + 1))])
     weights = mixture_weights(found["bucket"].to_numpy(np.int64), estimates, found["n"].to_numpy(float))
     return {"tokens": sums.n0 + sums.n1, "distinct": sums.distinct, "weights": weights}
@@ -321,37 +332,43 @@ def log_probability(model: dict, pair: np.ndarray, before: np.ndarray, token: np
     return np.log10(by_pair * pair / np.maximum(before, 1) + by_word * token / max(model["tokens"], 1) + equal / (model["distinct"] + 1))
 
 
-def _log_probability(model: dict, pair: Column, before: Column, token: Column) -> Column:
-    """``log_probability`` on columns."""
-    scale = model["weights"] / [1, max(model["tokens"], 1), model["distinct"] + 1]
-    by_pair, by_word, equal = (F.get(F.expr(f"array({', '.join(f'{x!r}D' for x in w.tolist())})"), _context_level(before)) for w in scale.T)
-    return F.log10(by_pair * pair / F.greatest(before, F.lit(1)) + by_word * token + equal)
-
-
-def _local_scores(df: DataFrame, learned: Column, model: dict, known: Known) -> DataFrame:
+def _local_scores(df: DataFrame, learned: Column, model: dict, sent: Broadcast[Known], shift: np.uint64) -> DataFrame:
     """Scores from the counts that the tasks know, and the other tokens for joins.
 
     ``learned`` tells the texts that the model learned from.
 
-    ``pairs`` holds tokens that only lack the count of their pair, ``rare``
-    those that lack the count of a word, with the pair's count where it is not stored.
+    ``pairs`` holds tokens that only lack the count of their pair, as blocks of many
+    texts beside one of them, and ``rare`` those that lack the count of a word. ``own``
+    is the pair's count if none is stored.
     """
-    sent = df.sparkSession.sparkContext.broadcast((model, known))
     schema = (
         "row long, doc_id long, n_tokens long, n_known long, base double, mixed double, "
-        "pairs array<struct<key: long, n_before: long, n_token: long>>, rare array<struct<key: long, before: long, token: long, n_before: long, n_token: long, own: long>>"
+        "pairs array<struct<range: long, part: long, first: long, steps: binary, numbers: array<binary>, size: long>>, rare array<struct<key: long, before: long, token: long, n_before: long, n_token: long, own: long>>"
     )
     names = ["row", "doc_id", "n_tokens", "n_known", "base", "mixed", "pairs", "rare"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (model, counts), row = sent.value, TaskContext.get().partitionId() << 40
+        counts, task, row = sent.value, TaskContext.get().partitionId(), 0
+        held: list[list[np.ndarray]] = []
+        ready: list = []
+
+        def finished() -> pa.RecordBatch:
+            lacking = []
+            if held and (not ready[1:] or sum(len(h[0]) for h in held) >= HELD_KEYS // 2):
+                lacking = [b.to_struct_array() for b in _token_blocks(task, [np.concatenate(c) for c in zip(*held, strict=True)], shift)]
+                held.clear()
+            lacking = pa.concat_arrays([pa.array([], BLOCK_TYPE), *lacking])
+            columns = ready.pop(0)
+            columns[6] = pa.ListArray.from_arrays(pa.array([0] + [len(lacking)] * len(columns[0]), pa.int32()), lacking)
+            return pa.RecordBatch.from_arrays(columns, names=names)
+
         smooth = model["tokens"] + SMOOTHING * (model["distinct"] + 1)
         for batch in batches:
             for start, stop in slices(batch.column(1)):
                 words = word_hashes(batch.column(1).slice(start, stop - start))
                 texts = stop - start
                 chain = tokens(words)
-                own = np.repeat(batch.column(2).slice(start, texts).to_numpy(zero_copy_only=False), np.diff(words.offsets) + 1)
+                own = np.repeat(batch.column(2).slice(start, texts).to_numpy(zero_copy_only=False).astype(np.int64), np.diff(words.offsets) + 1)
                 count, known, keys, pair, found = counts.look_up(chain, "n", own)
                 before, token, both = count[:-1], count[1:], known[:-1] & known[1:]
                 sums = np.zeros((3, len(keys) + 1))
@@ -366,21 +383,80 @@ def _local_scores(df: DataFrame, learned: Column, model: dict, known: Known) ->
                     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(which))[bounds].astype(np.int32)), inside)
 
                 columns = [
-                    pa.array(np.arange(row, row + texts)),
+                    pa.array(np.arange(row, row + texts) + (task << TASK_BITS)),
                     batch.column(0).slice(start, texts),
                     pa.array(np.diff(bounds)),
                     pa.array(n.astype(np.int64)),
                     pa.array(plain),
                     pa.array(mixed),
-                    lists(both & ~found, key=keys, n_before=before, n_token=token),
-                    lists(~both, key=keys, **dict(zip(("before", "token"), _asked(chain, known, keys), strict=True)), n_before=before, n_token=token, own=np.where(found, pair, 0)),
+                    None,
+                    lists(~both, key=keys, **dict(zip(("before", "token"), _asked(chain, known, keys), strict=True)), n_before=before, n_token=token, own=np.where(found, pair, own)),
                 ]
+                which = both & ~found
+                held.append([keys[which], np.repeat(np.arange(row, row + texts), np.diff(bounds))[which], before[which], token[which], own[which]])
                 row += texts
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                ready.append(columns)
+                if ready[1:]:
+                    yield finished()
+        if ready:
+            yield finished()
 
     return df.select(F.col("doc_id").cast("long"), "text", learned.alias("learned")).mapInArrow(run, schema)
 
 
+def _token_blocks(part: int, columns: list[np.ndarray], shift: np.uint64) -> Iterator[pa.RecordBatch]:
+    """Hashes and some numbers for each, in any order, as rows of ``BLOCKS``."""
+    order = np.argsort(columns[0].view(np.uint64))
+    keys, *numbers = (c[order] for c in columns)
+    yield from _blocks(keys.view(np.uint64), part, numbers, shift)
+
+
+def _pair_scores(blocks: DataFrame, rare: DataFrame, pairs: DataFrame, model: dict, shift: np.uint64) -> DataFrame:
+    """Log10 probabilities of the tokens in ``blocks`` and ``rare``, summed as ``m`` for some tokens of a text (``row``) at a time.
+
+    ``pairs`` holds the count ``n`` of each stored pair; ``own`` counts for all others.
+    All travel as sorted blocks, like the counts of :func:`count_pairs`, and meet by
+    ranges of hashes.
+    """
+
+    def packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            for task in np.unique(part):
+                yield from _token_blocks(int(task), [c[part == task] for c in columns], shift)
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def summed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in _sum_by_key(sums)], names=["row", "m"])
+
+        for found in _by_range(batches):
+            stored = [(keys, n) for part, keys, (n, *_) in found if part < 0] or [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+            tokens = [(keys, text + (part << TASK_BITS), *rest) for part, keys, (text, *rest) in found if part >= 0]
+            if not tokens:
+                continue
+            held, n = (np.concatenate(c) for c in zip(*stored, strict=True))
+            order = np.argsort(held)
+            held, n = held[order], n[order]
+            keys, rows, before, token, own = (np.concatenate(c) for c in zip(*tokens, strict=True))
+            at = np.searchsorted(held, keys)
+            pair = np.where((at < len(held)) & (np.append(held, np.uint64(0))[at] == keys), np.append(n, 0)[at], own)
+            sums.append(_sum_by_key([(rows, log_probability(model, pair, before, token))]))
+            if sum(len(x[0]) for x in sums) > 2 * HELD_KEYS:
+                sums = [_sum_by_key(sums)]
+                if len(sums[0][0]) > HELD_KEYS:
+                    yield summed()
+                    sums = []
+        if sums:
+            yield summed()
+
+    text = F.expr(f"row & {(1 << TASK_BITS) - 1}")
+    sent = rare.select(F.shiftright("row", TASK_BITS).alias("part"), "key", text, "n_before", "n_token", "own").mapInArrow(packed_rows, BLOCKS)
+    sent = sent.unionByName(pairs.select(F.lit(-1).cast("long").alias("part"), "key", "n").mapInArrow(packed_rows, BLOCKS))
+    return blocks.unionByName(sent).repartition("range").sortWithinPartitions("range").mapInArrow(scores, "row long, m double")
+
+
 def score(df: DataFrame, training: Column, tuning: Column) -> DataFrame:
     """Log10 probability of every text of ``df`` under a model of its training rows.
 
@@ -398,19 +474,21 @@ def score(df: DataFrame, training: Column, tuning: Column) -> DataFrame:
     trained = texts.where("part < 2")
     words = stage(count_words(texts), "word-counts")
     pairs = stage(repeated_pairs(count_pairs(texts)), "pair-counts")
-    known = known_counts(words, pairs)
-    model = train(trained, words, pairs, known)
-    local = stage(_local_scores(df, learned, model, known), "word-scores")
+    sent = df.sparkSession.sparkContext.broadcast(known_counts(words, pairs))
+    model = train(trained, words, pairs, sent)
+    size = words.agg(F.sum(F.expr("n0 + n1 + n2"))).first()[0] or 0
+    shift = np.uint64(64 - max(1, (size // RANGE_TOKENS).bit_length()))
+    local = stage(_local_scores(df, learned, model, sent, shift), "word-scores")
+    # Every executor holds a copy on its disk, where the joins need the room.
+    sent.destroy()
 
     n = F.col("n0") + F.col("n1")
-    counted = _add_counts(local.select("row", F.inline("rare")), words, n).withColumn("rare", F.lit(True))
-    rest = local.select("row", F.inline("pairs")).withColumns({"own": F.lit(0).cast("long"), "rare": F.lit(False)}).unionByName(counted)
-    found = rest.join(pairs.select("key", n.alias("n_pair")), "key", "left")
+    rare = stage(_add_counts(local.select("row", F.inline("rare")), words, n), "rare-tokens")
     plain = F.log10((F.col("n_token") + SMOOTHING) / (model["tokens"] + SMOOTHING * (model["distinct"] + 1)))
-    mixed = _log_probability(model, F.coalesce("n_pair", "own"), F.col("n_before"), F.col("n_token"))
-    sums = found.groupBy("row").agg(
-        F.count(F.when(F.col("rare") & (F.col("n_token") > 0), 1)).alias("n"), F.sum(F.when(F.col("rare"), plain)).alias("p"), F.sum(mixed).alias("m")
-    )
+    known_words = rare.select("row", (F.col("n_token") > 0).cast("long").alias("n"), plain.alias("p"), F.lit(0.0).alias("m"))
+    mixed = _pair_scores(local.select(F.inline("pairs")), rare, pairs.select("key", n.alias("n")), model, shift)
+    sums = known_words.unionByName(mixed.select("row", F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("p"), "m"))
+    sums = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n", "p", "m")])
     return local.drop("pairs", "rare").join(sums, "row", "left").select(
         "doc_id",
         "n_tokens",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlake.llm import bpe, chat, language_model, lines, near_duplicates, nearest, packing, quality, secrets, sharding
+from marketlake.llm.staging import stage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = " ".join(f"wort{i} der und" for i in range(60))
@@ -379,3 +381,24 @@ def test_scores_do_not_depend_on_the_map_of_repeated_pairs(docs, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 5)
     for r in language_model.score(docs, train, tune).collect():
         assert tuple(r) == pytest.approx(tuple(known[r.doc_id]))
+
+
+def test_a_full_map_of_repeated_pairs_leaves_the_scores(docs, monkeypatch):
+    train, tune = F.col("doc_id") % 4 != 1, F.col("doc_id") % 8 == 0
+    known = {r.doc_id: r for r in language_model.score(docs, train, tune).collect()}
+    # With every bit set, pairs found in one learned text only are looked up in vain.
+    monkeypatch.setattr(language_model, "bit_map", lambda keys: np.full(1 << 23, 255, np.uint8))
+    for r in language_model.score(docs, train, tune).collect():
+        assert tuple(r) == pytest.approx(tuple(known[r.doc_id]))
+
+
+def test_a_staged_table_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"shuffle_\d+_\d+", disk.getAllFiles().mkString(" ")))
+    before = shuffles()
+    assert len(stage(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count(), "counts").collect()) == 7
+    # Spark deletes them in the background.
+    deadline = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffles() - before
