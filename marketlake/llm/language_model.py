@@ -419,11 +419,18 @@ def _pair_scores(blocks: DataFrame, rare: DataFrame, pairs: DataFrame, model: di
     ranges of hashes.
     """
 
-    def packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            for task in np.unique(part):
-                yield from _token_blocks(int(task), [c[part == task] for c in columns], shift)
+    def in_blocks(part: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[list[np.ndarray]] = []
+            for batch in batches:
+                held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                if sum(len(h[0]) for h in held) >= HELD_KEYS // 2:
+                    yield from _token_blocks(part, [np.concatenate(c) for c in zip(*held, strict=True)], shift)
+                    held = []
+            if held:
+                yield from _token_blocks(part, [np.concatenate(c) for c in zip(*held, strict=True)], shift)
+
+        return run
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: list[tuple[np.ndarray, np.ndarray]] = []
@@ -451,9 +458,9 @@ def _pair_scores(blocks: DataFrame, rare: DataFrame, pairs: DataFrame, model: di
         if sums:
             yield summed()
 
-    text = F.expr(f"row & {(1 << TASK_BITS) - 1}")
-    sent = rare.select(F.shiftright("row", TASK_BITS).alias("part"), "key", text, "n_before", "n_token", "own").mapInArrow(packed_rows, BLOCKS)
-    sent = sent.unionByName(pairs.select(F.lit(-1).cast("long").alias("part"), "key", "n").mapInArrow(packed_rows, BLOCKS))
+    # Tokens with rare words come from many tasks, so their texts' numbers are sent whole.
+    sent = rare.select("key", "row", "n_before", "n_token", "own").mapInArrow(in_blocks(0), BLOCKS)
+    sent = sent.unionByName(pairs.select("key", "n").mapInArrow(in_blocks(-1), BLOCKS))
     return blocks.unionByName(sent).repartition("range").sortWithinPartitions("range").mapInArrow(scores, "row long, m double")
 
 
